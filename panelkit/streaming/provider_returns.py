@@ -67,10 +67,18 @@ def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def start_latest_returns_stream(spark: SparkSession, source: str, out_dir: str, schema,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the upsert stream over the raw return files at ``source`` (runs until caught up)."""
+    """Start the upsert stream over the raw return files at ``source`` (runs until caught up).
+
+    ``source`` is a folder that receives new Parquet files, or one Parquet file;
+    a single file is watched through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not fsys.is_dir(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        source = folder
     return (reader.parquet(source).writeStream
             .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out_dir))
             .option("checkpointLocation", f"{out_dir}/checkpoint")
