@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import geography as geo
+from panelkit.operators import recode
 from panelkit.sources import org_records as orgrec
 from panelkit.sources.tables import metric_values, read_table
 
@@ -35,6 +36,18 @@ def catchment_allocation(spark: SparkSession, tables_dir: str, k: float = 1.0) -
         "metric", "year", "quarter", "month", "frequency", "org", "numerator", "denominator", "value")
 
 
+def ons_to_health_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric rows on statistical area codes recoded to regional bodies.
+
+    Older codes are split over bodies by small-area population shares of the
+    row's year; newer codes keep a one-to-one code (no code map is part of
+    the tables, so they keep their own code); regional rows pass through.
+    """
+    weights = recode.statistical_code_weights(read_table(spark, tables_dir, "area_populations"),
+                                              read_table(spark, tables_dir, "area_lookup"))
+    return recode.recode_statistical_rows(metric_values(spark, tables_dir), weights)
+
+
 def org_to_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every organisation code resolved to its current regional body."""
     return orgrec.resolve_to_region(read_table(spark, tables_dir, "org_records"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.knn import knn_impute_long
 from panelkit.plans.common import DEFAULT_PANEL_TARGET_SQL, configured_metrics, default_panel_target
 from panelkit.sources import org_records as orgrec
 from panelkit.sources.tables import metric_values, read_table
@@ -175,6 +176,24 @@ def region_folds(spark: SparkSession, tables_dir: str, target: str | None = None
     return region_fold_ids(train_rows(panel, target or ""))
 
 
+def knn_impute(spark: SparkSession, tables_dir: str, target: str | None = None, k: int = 5) -> DataFrame:
+    """Predictors of every panel row with missing values filled from the ``k`` nearest training rows.
+
+    Donors are learned per leave-one-region-out fold: fold ``f`` imputes with
+    the training rows of the other regions.  Long form: fold, org, year,
+    metric, value, imputed.
+    """
+    panel, target = load_panel(spark, tables_dir, target)
+    target = target or ""
+    names = sorted(r.metric for r in panel.select("metric").distinct().collect() if r.metric != target)
+    wide = panel_wide(panel.filter(F.col("metric") != target), names).select("org", "year", *names)
+    pairs = target_pairs(panel, target).select("org", "year")
+    rows = wide.join(pairs, ["org", "year"], "right").select("org", "year", *names)
+    folds = region_fold_ids(train_rows(panel, target)).select("org", "year", "fold")
+    donors = rows.join(folds, ["org", "year"])
+    return knn_impute_long(rows, donors, names, k)
+
+
 def stratified_folds(spark: SparkSession, tables_dir: str, target: str | None = None, seed: int = 42) -> DataFrame:
     """Four folds stratified by target quartile; fold sizes within a stratum differ by at most one.
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.recode import coarsen_age_bands
 from panelkit.plans.common import DEFAULT_TARGET_SQL, configured_metrics, default_target, status_norm
 from panelkit.session import shared_dir
 from panelkit.sources.tables import METRIC_COLUMNS, metric_values, read_table
@@ -88,6 +89,17 @@ def metric_series_by_config(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["numerator", "denominator", "value"], "measure", "amount"))
 
 
+def age_band_coarsening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured metric rows with ten-year 'age band' metrics collapsed into 0-29, 30-59 and 60+.
+
+    Numerators of the bands that meet add up and their denominators are
+    averaged; metrics without an age band pass through unchanged.
+    """
+    keep = configured_metrics(read_table(spark, tables_dir, "metric_config")).select("metric")
+    rows = metric_values(spark, tables_dir).join(F.broadcast(keep), "metric", "left_semi")
+    return coarsen_age_bands(rows)
+
+
 def level_or_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per metric: count of negative values and whether the values look like levels or differences."""
     rows = read_table(spark, tables_dir, "metric_values")
