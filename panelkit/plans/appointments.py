@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,12 @@ def _mapped_sub_areas(orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def attended_by_code(extract: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Attended appointments per (year, month, code, wait_group), retired codes moved to successors."""
-    rows = (appt.preferred_files(extract)
+    """Attended appointments per (year, month, code, wait_group), retired codes moved to successors.
+
+    ``extract`` holds the canonical rows of the preferred files (see
+    ``preferred_extract``).
+    """
+    rows = (extract
             .filter(F.lower(F.col("status")) == "attended")
             .withColumn("wait_group", appt.wait_group())
             .filter(F.col("wait_group").isNotNull()))
@@ -47,20 +52,30 @@ def attended_by_code(extract: DataFrame, orgs: DataFrame) -> DataFrame:
             .drop("successor"))
 
 
-def wait_shares_from_extract(extract: DataFrame, orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(shares, unplaced codes) from canonical extract rows and organisation records."""
-    by_code = attended_by_code(extract, orgs)
+def placed_counts(extract: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Attended appointments per (year, month, code, wait_group) with the code's regional body (or null)."""
     _, parent = _mapped_sub_areas(orgs)
-    placed = by_code.join(parent, "code", "left")
+    return attended_by_code(extract, orgs).join(parent, "code", "left")
+
+
+def shares_from_placed(placed: DataFrame) -> DataFrame:
     shares = (placed.groupBy("year", "month", "org", "wait_group").agg(F.sum("n").cast("long").alias("numerator")))
     denom = F.sum("numerator").over(Window.partitionBy("year", "month", "org"))
-    shares = (shares.withColumn("denominator", denom.cast("long"))
-              .withColumn("value", ratio("numerator", "denominator", 100.0))
-              .select(*WAIT_SHARE_COLUMNS))
-    unplaced = (placed.filter(F.col("org").isNull())
-                .groupBy("code").agg(F.sum("n").cast("long").alias("appointments"),
-                                     F.countDistinct("year", "month").alias("months")))
-    return shares, unplaced
+    return (shares.withColumn("denominator", denom.cast("long"))
+            .withColumn("value", ratio("numerator", "denominator", 100.0))
+            .select(*WAIT_SHARE_COLUMNS))
+
+
+def unplaced_from_placed(placed: DataFrame) -> DataFrame:
+    return (placed.filter(F.col("org").isNull())
+            .groupBy("code").agg(F.sum("n").cast("long").alias("appointments"),
+                                 F.countDistinct("year", "month").alias("months")))
+
+
+def wait_shares_from_extract(extract: DataFrame, orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(shares, unplaced codes) from canonical extract rows and organisation records."""
+    placed = placed_counts(extract, orgs)
+    return shares_from_placed(placed), unplaced_from_placed(placed)
 
 
 def appointment_wait_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,13 +83,17 @@ def appointment_wait_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Writes the monthly rows as a table partitioned by year and a report of the
     codes left without a regional body under the shared directory, and
-    returns the written table.
+    returns the written table.  The placed counts (months x codes x wait
+    groups, already aggregated) are kept in memory between the two writes so
+    that the raw extract is read once.
     """
-    extract = appt.canonical_extract(read_table(spark, tables_dir, "appointment_counts"))
-    shares, unplaced = wait_shares_from_extract(extract, read_table(spark, tables_dir, "org_records"))
+    extract = appt.preferred_extract(read_table(spark, tables_dir, "appointment_counts"))
+    placed = placed_counts(extract, read_table(spark, tables_dir, "org_records")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     out = shared_dir(spark, "panelkit", "appointment_wait_shares", uuid.uuid4().hex)
-    shares.write.partitionBy("year").parquet(f"{out}/shares")
-    unplaced.write.parquet(f"{out}/unplaced_codes")
+    shares_from_placed(placed).write.partitionBy("year").parquet(f"{out}/shares")
+    unplaced_from_placed(placed).write.parquet(f"{out}/unplaced_codes")
+    placed.unpersist()
     return spark.read.parquet(f"{out}/shares").select(
         F.col("year").cast("int"), F.col("month").cast("int"), "org", "wait_group", "numerator", "denominator",
         "value")
@@ -95,8 +114,9 @@ def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> D
             for mdir in fsys.list_subdirs(spark, f"{data_dir}/{ydir}"):
                 if mdir.startswith("month="):
                     written.add((int(ydir[5:]), int(mdir[6:])))
-    extract = appt.canonical_extract(read_table(spark, tables_dir, "appointment_counts"))
-    months = extract.select("year", "month").distinct().filter(F.col("year").isNotNull() & F.col("month").isNotNull())
+    raw = read_table(spark, tables_dir, "appointment_counts")
+    extract = appt.preferred_extract(raw)
+    months = (appt.extract_files(raw).filter(F.col("preferred")).select("year", "month").distinct())
     if written:
         done = spark.createDataFrame(sorted(written), "year int, month int")
         months = months.join(F.broadcast(done), ["year", "month"], "left_anti")

@@ -9,7 +9,7 @@ one ``ccg_code`` and ``appointment_status``; exactly one of each pair is set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import month_from_abbrev
@@ -28,37 +28,59 @@ WAIT_GROUPS = {
 }
 
 
+def extract_files(raw: DataFrame) -> DataFrame:
+    """One row per monthly extract file: source_file, year, month, revised, preferred.
+
+    The month and the revised flag are parsed once per file name rather than
+    once per row.  ``preferred`` marks the files to use: the revised file of a
+    month that has one, otherwise the original; files whose name carries no
+    month are never preferred.
+    """
+    files = raw.select("source_file").filter(~F.col("source_file").contains("Daily")).distinct()
+    parsed = files.select(
+        "source_file",
+        (F.lit(2000) + F.regexp_extract("source_file", _MONTH_IN_NAME, 2).try_cast("int")).alias("year"),
+        month_from_abbrev(F.regexp_extract("source_file", _MONTH_IN_NAME, 1)).cast("int").alias("month"),
+        F.col("source_file").contains("/revised/").alias("revised"))
+    has_revised = F.max(F.col("revised").cast("int")).over(Window.partitionBy("year", "month"))
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull()
+    return parsed.withColumn("preferred", dated & (F.col("revised") | (has_revised == 0)))
+
+
+def _with_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    # one row per published monthly file (a month and at most a revised copy):
+    # a table bounded by the calendar, broadcast to the scan
+    return raw.join(F.broadcast(files), "source_file")
+
+
+def _canonical_columns(rows: DataFrame) -> DataFrame:
+    status = F.trim(F.coalesce("appt_status", "appointment_status"))
+    return rows.select(
+        "source_file", "year", "month", "revised", "practice_code",
+        F.coalesce("sub_icb_location_code", "ccg_code").alias("sub_area"),
+        "icb_code",
+        F.concat(F.upper(status.substr(F.lit(1), F.lit(1))),
+                 F.lower(status.substr(F.lit(2), F.length(status)))).alias("status"),
+        "hcp_type",
+        "appt_mode",
+        F.col("time_between_book_and_appt").alias("wait_band"),
+        F.col("count_of_appointments").cast("long").alias("count"))
+
+
 def canonical_extract(raw: DataFrame) -> DataFrame:
     """One typed row per extract row of the monthly (non-daily) files.
 
     Columns: source_file, year, month, revised, practice_code, sub_area,
     icb_code, status, hcp_type, appt_mode, wait_band, count.
     """
-    status = F.trim(F.coalesce("appt_status", "appointment_status"))
-    return (raw.filter(~F.col("source_file").contains("Daily"))
-            .select(
-                "source_file",
-                (F.lit(2000) + F.regexp_extract("source_file", _MONTH_IN_NAME, 2).try_cast("int")).alias("year"),
-                month_from_abbrev(F.regexp_extract("source_file", _MONTH_IN_NAME, 1)).cast("int").alias("month"),
-                F.col("source_file").contains("/revised/").alias("revised"),
-                "practice_code",
-                F.coalesce("sub_icb_location_code", "ccg_code").alias("sub_area"),
-                "icb_code",
-                F.concat(F.upper(status.substr(F.lit(1), F.lit(1))),
-                         F.lower(status.substr(F.lit(2), F.length(status)))).alias("status"),
-                "hcp_type",
-                "appt_mode",
-                F.col("time_between_book_and_appt").alias("wait_band"),
-                F.col("count_of_appointments").cast("long").alias("count")))
-
-
-def preferred_files(extract: DataFrame) -> DataFrame:
-    """Rows of the files to use per month: the revised file when a month has one."""
-    has_revised = extract.groupBy("year", "month").agg(F.max(F.col("revised").cast("int")).alias("_has_revised"))
-    # one row per month: a bounded broadcast
-    return (extract.join(F.broadcast(has_revised), ["year", "month"])
-            .filter(F.col("revised") | (F.col("_has_revised") == 0))
-            .drop("_has_revised"))
+    files = extract_files(raw).drop("preferred")
+    return _canonical_columns(_with_files(raw, files))
+
+
+def preferred_extract(raw: DataFrame) -> DataFrame:
+    """Canonical rows of the files to use per month: the revised file when a month has one."""
+    files = extract_files(raw).filter(F.col("preferred")).drop("preferred")
+    return _canonical_columns(_with_files(raw, files))
 
 
 def wait_group():

@@ -78,7 +78,7 @@ def test_incremental_refresh_resumes_without_duplicates(spark, data_root):
     os.makedirs(os.path.join(out, "staging", "interrupted", "year=2020", "month=1"))
     full = appointments.refresh_wait_shares(spark, tables, out)
     expected = appointments.wait_shares_from_extract(
-        appointments.appt.canonical_extract(raw), spark.read.parquet(f"{tables}/org_records.parquet"))[0]
+        appointments.appt.preferred_extract(raw), spark.read.parquet(f"{tables}/org_records.parquet"))[0]
     assert_same_rows(full, expected.toPandas())
     n = full.count()
     assert appointments.refresh_wait_shares(spark, tables, out).count() == n
