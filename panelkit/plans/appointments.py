@@ -91,7 +91,8 @@ def appointment_wait_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = placed_counts(extract, read_table(spark, tables_dir, "org_records")).persist(
         StorageLevel.MEMORY_AND_DISK)
     out = shared_dir(spark, "panelkit", "appointment_wait_shares", uuid.uuid4().hex)
-    shares_from_placed(placed).write.partitionBy("year").parquet(f"{out}/shares")
+    # the shares are small (months x bodies x wait groups): one writer per year keeps one file per folder
+    shares_from_placed(placed).repartition("year").write.partitionBy("year").parquet(f"{out}/shares")
     unplaced_from_placed(placed).write.parquet(f"{out}/unplaced_codes")
     placed.unpersist()
     return spark.read.parquet(f"{out}/shares").select(
@@ -127,7 +128,8 @@ def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> D
         shares, _ = wait_shares_from_extract(extract.join(F.broadcast(todo), ["year", "month"], "left_semi"),
                                              read_table(spark, tables_dir, "org_records"))
         staging = f"{out_dir}/staging/{uuid.uuid4().hex}"
-        shares.write.partitionBy("year", "month").parquet(staging)
+        # one writer per month, so each committed month folder holds one file
+        shares.repartition("year", "month").write.partitionBy("year", "month").parquet(staging)
         for year, month in missing:
             src = f"{staging}/year={year}/month={month}"
             if fsys.exists(spark, src):
