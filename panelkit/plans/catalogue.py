@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.sources.files import ANCHOR_PATTERN
 from panelkit.sources.files import page_links as extract_links
 from panelkit.sources.tables import read_table
 
@@ -24,3 +25,18 @@ def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (links.join(pages.select("page_id", "url"), "page_id")
             .select("page_id", "url", "position", "href", "text",
                     F.col("href").rlike(DATA_FILE_PATTERN).alias("is_data_file")))
+
+
+_SQL_ANCHOR = ANCHOR_PATTERN.replace("'", "''")
+
+PAGE_LINKS_SQL = f"""
+WITH a AS (SELECT page_id, url,
+                  regexp_extract_all(html, '{_SQL_ANCHOR}', 1) AS hrefs,
+                  regexp_extract_all(html, '{_SQL_ANCHOR}', 2) AS texts
+           FROM pages),
+e AS (SELECT page_id, url, unnest(range(len(hrefs))) AS position, hrefs, texts FROM a)
+SELECT page_id, url, CAST(position AS INTEGER) AS position, hrefs[position + 1] AS href,
+       trim(regexp_replace(regexp_replace(texts[position + 1], '<[^>]*>', ' ', 'g'), '\\s+', ' ', 'g')) AS text,
+       regexp_matches(hrefs[position + 1], '{DATA_FILE_PATTERN}') AS is_data_file
+FROM e
+"""

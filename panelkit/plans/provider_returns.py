@@ -104,7 +104,8 @@ def ambulance_response_minutes(spark: SparkSession, tables_dir: str) -> DataFram
             .select("metric", "year", "month", "frequency", "org", "numerator", "denominator", "value"))
 
 
-_CLEAN_CTE = r"""
+# SQL steps that clean the raw returns into the view `clean` (shared by the statements below).
+CLEAN_CTE = r"""
 d AS (SELECT DISTINCT * FROM provider_returns),
 p AS (SELECT *, trim(period_label) AS lbl, trim(value_text) AS vt,
              substr(regexp_replace(upper(trim(org_code)), '-.*$', ''), 1, 4) AS provider FROM d),
@@ -141,12 +142,12 @@ clean AS (SELECT * FROM (SELECT *, max(published_at) OVER (PARTITION BY dataset,
 """
 
 PROVIDER_RETURNS_LATEST_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEAN_CTE}
 SELECT dataset, provider, year, month, day, measure, value, published_at FROM clean
 """
 
 EMERGENCY_4HR_WAITS_SQL = f"""
-WITH {_CLEAN_CTE},
+WITH {CLEAN_CTE},
 a AS (SELECT provider, year, month,
              sum(CASE WHEN measure = 'all_attendances' THEN value END) AS denominator,
              sum(CASE WHEN measure = 'all_over_4hrs' THEN value END) AS over
@@ -158,7 +159,7 @@ FROM a WHERE denominator IS NOT NULL AND denominator <> 0
 """
 
 DELAYED_DISCHARGE_MONTHLY_SQL = f"""
-WITH {_CLEAN_CTE},
+WITH {CLEAN_CTE},
 daily AS (SELECT provider, year, month, day,
                  sum(CASE WHEN measure = 'patients_delayed' THEN value END) AS numerator,
                  sum(CASE WHEN measure = 'patients_ready' THEN value END) AS denominator

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.recode import coarsen_age_bands
+from panelkit.operators.recode import BROAD_AGE_BANDS, coarsen_age_bands
 from panelkit.plans.common import DEFAULT_TARGET_SQL, configured_metrics, default_target, status_norm
 from panelkit.session import shared_dir
 from panelkit.sources.tables import METRIC_COLUMNS, metric_values, read_table
@@ -248,6 +248,27 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("_s.source") != "model", F.col("_s.score") < F.col("test_value")).alias("better")))
 
 
+def _broad_band_sql(col: str) -> str:
+    out = col
+    for fine, broad in BROAD_AGE_BANDS.items():
+        out = f"replace({out}, '{fine}', '{broad}')"
+    return out
+
+
+AGE_BAND_COARSENING_SQL = f"""
+WITH r AS (SELECT metric, year, quarter, month, frequency, org, numerator, denominator, value
+           FROM (SELECT DISTINCT * FROM metric_values)
+           WHERE metric IN (SELECT metric FROM metric_config WHERE lower(trim(status)) IN ('include', 'modelled'))),
+c AS (SELECT {_broad_band_sql("metric")} AS metric, year, quarter, month, frequency, org,
+             sum(numerator) AS numerator, avg(denominator) AS denominator
+      FROM r WHERE contains(metric, 'age band') GROUP BY ALL)
+SELECT * FROM r WHERE NOT contains(metric, 'age band')
+UNION ALL
+SELECT metric, year, quarter, month, frequency, org, numerator, denominator,
+       CASE WHEN denominator <> 0 THEN numerator / denominator * 100 END AS value
+FROM c
+"""
+
 METRIC_FREQUENCY_MATRIX_SQL = """
 SELECT metric, bool_or(frequency = 'monthly') AS monthly, bool_or(frequency = 'quarterly') AS quarterly,
        bool_or(frequency = 'annual') AS annual, count(*) AS n_rows

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.recode import retain_history
+from panelkit.plans.provider_returns import CLEAN_CTE
 from panelkit.sources.provider_returns import KEY_COLUMNS, clean_returns
 from panelkit.sources.tables import read_table
 
@@ -44,3 +45,34 @@ def retained_returns(raw: DataFrame) -> DataFrame:
 def history_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider returns of the newest release with rows that vanished from it carried over."""
     return retained_returns(read_table(spark, tables_dir, "provider_returns"))
+
+
+def _release_cte() -> str:
+    """The cleaning statement with each raw row tagged by release (newest month per dataset or earlier)."""
+    tagged = ("d AS (SELECT DISTINCT r.*, date_trunc('month', r.published_at) >= nw.newest AS is_new "
+              "FROM provider_returns r JOIN (SELECT dataset, max(date_trunc('month', published_at)) AS newest "
+              "FROM provider_returns GROUP BY dataset) nw USING (dataset))")
+    cte = CLEAN_CTE
+    for old, new in [
+        ("d AS (SELECT DISTINCT * FROM provider_returns)", tagged),
+        ("CAST(per.dd AS INTEGER) AS day, measure, value, published_at", "CAST(per.dd AS INTEGER) AS day, measure, value, published_at, is_new"),
+        ("OVER (PARTITION BY dataset, provider, year, month, day, measure)", "OVER (PARTITION BY is_new, dataset, provider, year, month, day, measure)"),
+    ]:
+        if old not in cte:
+            raise ValueError(f"cleaning statement lacks: {old}")
+        cte = cte.replace(old, new)
+    return cte
+
+
+HISTORY_RETENTION_SQL = f"""
+WITH {_release_cte()},
+cur AS (SELECT dataset, provider, year, month, day, measure, value, published_at FROM clean WHERE is_new),
+old AS (SELECT dataset, provider, year, month, day, measure, value, published_at FROM clean WHERE NOT is_new)
+SELECT *, 'current' AS origin FROM cur
+UNION ALL
+SELECT *, 'retained' AS origin FROM old o
+WHERE NOT EXISTS (SELECT 1 FROM cur c
+                  WHERE c.dataset IS NOT DISTINCT FROM o.dataset AND c.provider IS NOT DISTINCT FROM o.provider
+                    AND c.year IS NOT DISTINCT FROM o.year AND c.month IS NOT DISTINCT FROM o.month
+                    AND c.day IS NOT DISTINCT FROM o.day AND c.measure IS NOT DISTINCT FROM o.measure)
+"""

@@ -158,7 +158,8 @@ def read_json_records(spark: SparkSession, path: str, array_path: str) -> DataFr
     return explode_json_records(spark.read.option("multiLine", True).json(path), array_path)
 
 
-_ANCHOR = r"(?is)<a\s[^>]*?href\s*=\s*[\"']([^\"']*)[\"'][^>]*>(.*?)</a>"
+# An anchor with its href (group 1) and inner text (group 2).
+ANCHOR_PATTERN = r"(?is)<a\s[^>]*?href\s*=\s*[\"']([^\"']*)[\"'][^>]*>(.*?)</a>"
 
 
 def squish(text: Column) -> Column:
@@ -172,8 +173,8 @@ def page_links(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
     The extraction is a column expression, so pages are processed where they
     are stored, one row in, one row per anchor out.
     """
-    pairs = F.arrays_zip(F.regexp_extract_all(F.col(html_col), F.lit(_ANCHOR), 1).alias("href"),
-                         F.regexp_extract_all(F.col(html_col), F.lit(_ANCHOR), 2).alias("text"))
+    pairs = F.arrays_zip(F.regexp_extract_all(F.col(html_col), F.lit(ANCHOR_PATTERN), 1).alias("href"),
+                         F.regexp_extract_all(F.col(html_col), F.lit(ANCHOR_PATTERN), 2).alias("text"))
     return (pages.select(id_col, F.posexplode(pairs).alias("position", "_a"))
             .select(id_col, "position", F.col("_a.href").alias("href"), squish(F.col("_a.text")).alias("text")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans import catalogue
 from panelkit.sources import files
+from tests.helpers import check_against_sql
 
 
 def _scratch():
@@ -97,3 +98,8 @@ def test_page_links_job_covers_every_anchor(spark, data_root):
     expected = sum(len(re.findall(r"(?is)<a\s[^>]*?href\s*=\s*[\"']([^\"']*)[\"'][^>]*>(.*?)</a>", r.html))
                    for r in pages.select("html").collect())
     assert out.count() == expected
+
+
+def test_page_links_job_matches_sql(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    check_against_sql(catalogue.page_links(spark, tables), tables, catalogue.PAGE_LINKS_SQL)

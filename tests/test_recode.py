@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import knn, recode
 from panelkit.plans import geography, modelling, reports, revisions
 from panelkit.sources.provider_returns import KEY_COLUMNS, clean_returns
+from tests.helpers import check_against_sql
 
 METRIC_SCHEMA = ("metric string, year int, quarter int, month int, frequency string, org string, "
                  "numerator double, denominator double, value double")
@@ -175,3 +176,15 @@ def test_knn_impute_job_fills_from_training_rows(spark, data_root):
     out = modelling.knn_impute(spark, f"{data_root}/sf0.1")
     assert out.filter(F.col("imputed") & F.col("value").isNull()).count() == 0
     assert out.select("fold").distinct().count() >= 2
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_history_retention_matches_sql(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    check_against_sql(revisions.history_retention(spark, tables), tables, revisions.HISTORY_RETENTION_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_age_band_coarsening_matches_sql(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    check_against_sql(reports.age_band_coarsening(spark, tables), tables, reports.AGE_BAND_COARSENING_SQL)
