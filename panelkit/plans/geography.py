@@ -82,6 +82,40 @@ def deprivation_quintile_shares(spark: SparkSession, tables_dir: str) -> DataFra
                                            read_table(spark, tables_dir, "area_lookup"))
 
 
+ONS_TO_HEALTH_CODES_SQL = """
+WITH rows AS (SELECT metric, year, quarter, month, frequency, org, numerator, denominator, value
+              FROM (SELECT DISTINCT * FROM metric_values)),
+tuples AS (SELECT *, count(*) OVER (PARTITION BY year, area_code) AS n
+           FROM (SELECT DISTINCT lookup_year AS year, lsoa11_code AS area_code, ccg_code, stp_code, icb_code
+                 FROM area_lookup)),
+area_pop AS (SELECT year, area_code, CAST(sum(coalesce(population, 0)) AS DOUBLE) AS population
+             FROM area_populations WHERE area_code LIKE 'E01%' GROUP BY ALL),
+per_code AS (SELECT t.year, t.icb_code, c.code, a.population / t.n AS population
+             FROM area_pop a JOIN tuples t USING (year, area_code),
+                  LATERAL (SELECT unnest(list_filter([t.ccg_code, t.stp_code], lambda x: x IS NOT NULL)) AS code) c),
+weights AS (SELECT year AS weight_year, code AS org, icb_code, sum(population) AS population FROM per_code GROUP BY ALL),
+shares AS (SELECT weight_year, org, icb_code,
+                  CASE WHEN sum(population) OVER (PARTITION BY weight_year, org) <> 0
+                       THEN population / sum(population) OVER (PARTITION BY weight_year, org) END AS share
+           FROM weights),
+bounds AS (SELECT min(weight_year) AS lo, max(weight_year) AS hi FROM weights),
+earlier AS (SELECT r.*, greatest(least(r.year, b.hi), b.lo) AS weight_year
+            FROM rows r, bounds b WHERE r.org LIKE 'E%' AND r.year < 2022),
+scales AS (SELECT metric, pow(10.0, round(avg(log10(abs(value / (numerator / denominator)))))) AS k
+           FROM rows WHERE numerator <> 0 AND denominator <> 0 AND value <> 0 AND value IS NOT NULL GROUP BY metric),
+split AS (SELECT e.metric, e.year, e.quarter, e.month, e.frequency, s.icb_code AS org,
+                 sum(e.numerator * s.share) AS numerator, sum(e.denominator * s.share) AS denominator,
+                 sum(e.value * s.share) / sum(CASE WHEN e.value IS NOT NULL THEN s.share END) AS wv
+          FROM earlier e JOIN shares s USING (weight_year, org) GROUP BY ALL)
+SELECT * FROM rows WHERE org LIKE 'Q%'
+UNION ALL SELECT * FROM rows WHERE org LIKE 'E%' AND year >= 2022
+UNION ALL SELECT metric, year, quarter, month, frequency, org, numerator, denominator, value FROM earlier e
+          WHERE NOT EXISTS (SELECT 1 FROM shares s WHERE s.weight_year = e.weight_year AND s.org = e.org)
+UNION ALL SELECT sp.metric, year, quarter, month, frequency, org, numerator, denominator,
+                 coalesce(CASE WHEN denominator <> 0 THEN numerator / denominator END * sc.k, wv) AS value
+          FROM split sp LEFT JOIN scales sc ON sc.metric = sp.metric
+"""
+
 CATCHMENT_PROPORTIONS_SQL = """
 WITH b AS (SELECT DISTINCT msoa_code, icb_code FROM area_lookup
            WHERE lookup_year = (SELECT max(lookup_year) FROM area_lookup)),

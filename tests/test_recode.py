@@ -188,3 +188,9 @@ def test_history_retention_matches_sql(spark, data_root, which):
 def test_age_band_coarsening_matches_sql(spark, data_root, which):
     tables = f"{data_root}/{which}"
     check_against_sql(reports.age_band_coarsening(spark, tables), tables, reports.AGE_BAND_COARSENING_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_ons_to_health_codes_matches_sql(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    check_against_sql(geography.ons_to_health_codes(spark, tables), tables, geography.ONS_TO_HEALTH_CODES_SQL)
