@@ -8,24 +8,35 @@ vanished rows over, marked as retained.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.recode import retain_history
 from panelkit.plans.provider_returns import CLEAN_CTE
-from panelkit.sources.provider_returns import KEY_COLUMNS, clean_returns
+from panelkit.sources.provider_returns import CLEAN_COLUMNS, KEY_COLUMNS, parse_rows, split_parsed
 from panelkit.sources.tables import read_table
 
 
-def latest_release_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of each dataset's newest release month, rows of its earlier releases).
+def _release_month():
+    return F.date_trunc("month", F.col("published_at"))
+
+
+def tag_releases(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``_is_new``: true for rows of their dataset's newest release month.
 
-    A release is the calendar month of ``published_at``; the newest one is
-    taken per dataset, so datasets on different schedules each keep their own.
+    The newest month per dataset comes from a grouped maximum (a handful of
+    rows, one per dataset) broadcast back to the rows, so no dataset's rows
+    are gathered in one task.
     """
-    month = F.date_trunc("month", F.col("published_at"))
-    newest = raw.groupBy("dataset").agg(F.max(month).alias("_newest"))
-    tagged = raw.join(F.broadcast(newest), "dataset").withColumn("_is_new", month >= F.col("_newest"))
+    newest = raw.groupBy("dataset").agg(F.max(_release_month()).alias("_newest"))
+    return (raw.join(F.broadcast(newest), "dataset")
+            .withColumn("_is_new", _release_month() >= F.col("_newest"))
+            .drop("_newest"))
+
+
+def latest_release_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of each dataset's newest release month, rows of its earlier releases)."""
+    tagged = tag_releases(raw)
     cols = raw.columns
     return (tagged.filter(F.col("_is_new")).select(*cols), tagged.filter(~F.col("_is_new")).select(*cols))
 
@@ -33,12 +44,18 @@ def latest_release_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def retained_returns(raw: DataFrame) -> DataFrame:
     """Cleaned rows of the newest release plus earlier cleaned rows that it dropped.
 
-    Columns: the cleaned provider-return columns and ``origin`` ('current'
-    for rows of the newest release, 'retained' for carried-over rows).
+    Both releases are cleaned in one pass over the raw rows: the latest
+    publication per key is taken within each release.  Columns: the cleaned
+    provider-return columns and ``origin`` ('current' for rows of the newest
+    release, 'retained' for carried-over rows).
     """
-    newest, earlier = latest_release_split(raw)
-    current = clean_returns(newest)[0].withColumn("origin", F.lit("current"))
-    previous = clean_returns(earlier)[0].withColumn("origin", F.lit("retained"))
+    good, _ = split_parsed(parse_rows(tag_releases(raw)))
+    latest = F.max("published_at").over(Window.partitionBy("_is_new", *KEY_COLUMNS))
+    clean = good.withColumn("_latest", latest).filter(F.col("published_at") == F.col("_latest"))
+    current = (clean.filter(F.col("_is_new")).select(*CLEAN_COLUMNS)
+               .withColumn("origin", F.lit("current")))
+    previous = (clean.filter(~F.col("_is_new")).select(*CLEAN_COLUMNS)
+                .withColumn("origin", F.lit("retained")))
     return retain_history(previous, current, KEY_COLUMNS)
 
 
