@@ -1,72 +1,53 @@
-"""Streaming upsert of provider returns: latest publication per key, restartable.
+"""Streaming clean-up of provider returns: latest publication per key, restartable.
 
 Raw return files arrive in any order and batch size.  Each micro-batch is
-cleaned with the batch rules (``panelkit.sources.provider_returns``), merged
-with the rows already kept for the same keys, and the latest rows per key are
-written as a new version of the output table.  Version ``N`` is written by
-micro-batch ``N`` from the newest complete version before it, so a batch
-replayed after a restart rewrites the same version and nothing is lost or
-doubled; the stream's checkpoint records which files were consumed.
-Unparseable periods go to a quarantine folder per batch.
+cleaned with the batch rules (``panelkit.sources.provider_returns``) and its
+parsed rows are appended to a log, one folder per batch id; unparseable
+periods go to a quarantine folder per batch.  A batch replayed after a
+restart overwrites its own folder, so nothing is lost or doubled, and the
+stream's checkpoint records which files were consumed.  Each batch writes
+only its own rows, so the work per batch does not grow with the history.
+
+The kept table is read from the log: exact repeats once, then the latest
+publication per key (``keep_latest``), the same rule as the batch job.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.sources import filesystem as fsys
-from panelkit.sources.provider_returns import CLEAN_COLUMNS, KEY_COLUMNS, keep_latest, parse_rows, split_parsed
+from panelkit.sources.provider_returns import CLEAN_COLUMNS, keep_latest, parse_rows, split_parsed
 
 RAW_COLUMNS = ["dataset", "period_label", "org_code", "org_name", "measure", "value_text", "published_at"]
-STATE_COLUMNS = RAW_COLUMNS + ["provider", "year", "month", "day", "value"]
+LOG_COLUMNS = RAW_COLUMNS + ["provider", "year", "month", "day", "value"]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    out = []
-    for name in fsys.list_subdirs(spark, table_dir):
-        if name.startswith("version=") and fsys.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
+    return [f"{log_dir}/{name}" for name in fsys.list_subdirs(spark, log_dir)
+            if name.startswith("batch=") and fsys.exists(spark, f"{log_dir}/{name}/_SUCCESS")]
 
 
 def latest_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The newest complete version of the kept rows (all state columns), or None."""
-    versions = _versions(spark, f"{out_dir}/table")
-    if not versions:
+    """Latest rows per key over every committed batch of the log (all log columns), or None."""
+    paths = _committed_batches(spark, f"{out_dir}/log")
+    if not paths:
         return None
-    return spark.read.parquet(f"{out_dir}/table/version={versions[-1]:012d}")
-
-
-def _null_safe_key(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in KEY_COLUMNS])
+    rows = spark.read.parquet(*paths).select(*LOG_COLUMNS).dropDuplicates(RAW_COLUMNS)
+    return keep_latest(rows)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge one micro-batch of raw returns into the kept rows, as version ``batch_id``."""
-    spark = batch.sparkSession
+def append_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Clean one micro-batch of raw returns into its own log folder (and its quarantine folder)."""
     good, bad = split_parsed(parse_rows(batch.select(*RAW_COLUMNS)))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id:012d}")
-    table_dir = f"{out_dir}/table"
-    earlier = [v for v in _versions(spark, table_dir) if v < batch_id]
-    good = good.select(*STATE_COLUMNS)
-    if earlier:
-        state = spark.read.parquet(f"{table_dir}/version={earlier[-1]:012d}").select(*STATE_COLUMNS)
-        keys = good.select(*KEY_COLUMNS).distinct()
-        touched = state.join(keys, _null_safe_key(state, keys), "left_semi")
-        untouched = state.join(keys, _null_safe_key(state, keys), "left_anti")
-        merged = keep_latest(touched.unionByName(good).dropDuplicates(RAW_COLUMNS))
-        new_state = untouched.unionByName(merged.select(*STATE_COLUMNS))
-    else:
-        new_state = keep_latest(good.dropDuplicates(RAW_COLUMNS)).select(*STATE_COLUMNS)
-    new_state.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id:012d}")
+    good.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id:012d}")
 
 
 def start_latest_returns_stream(spark: SparkSession, source: str, out_dir: str, schema,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the upsert stream over the raw return files at ``source`` (runs until caught up).
+    """Start the clean-up stream over the raw return files at ``source`` (runs until caught up).
 
     ``source`` is a folder that receives new Parquet files, or one Parquet file;
     a single file is watched through its folder with a file-name filter.
@@ -79,7 +60,7 @@ def start_latest_returns_stream(spark: SparkSession, source: str, out_dir: str,
         reader = reader.option("pathGlobFilter", name)
         source = folder
     return (reader.parquet(source).writeStream
-            .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out_dir))
+            .foreachBatch(lambda df, batch_id: append_batch(df, batch_id, out_dir))
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .trigger(availableNow=True)
             .start())
