@@ -155,12 +155,16 @@ def practice_region_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current sub-area and regional body of each practice from its latest monthly file."""
     extract = appt.canonical_extract(read_table(spark, tables_dir, "appointment_counts"))
     orgs = read_table(spark, tables_dir, "org_records")
-    latest = (extract.groupBy("practice_code")
-              .agg(F.max(F.struct("year", "month")).alias("_p"))
-              .select("practice_code", F.col("_p.year").alias("year"), F.col("_p.month").alias("month")))
-    rows = extract.join(latest, ["practice_code", "year", "month"])
+    # rows are counted per (practice, month, sub-area) before anything else, so a
+    # practice with a large share of the extract is one small group per month;
+    # the latest month is then picked on those counts, never by joining raw rows
+    per_month = extract.groupBy("practice_code", "year", "month", "sub_area").agg(F.count(F.lit(1)).alias("n"))
+    latest = F.max(F.struct("year", "month")).over(Window.partitionBy("practice_code"))
+    rows = (per_month.withColumn("_latest", latest)
+            .filter((F.col("year") == F.col("_latest.year")) & (F.col("month") == F.col("_latest.month")))
+            .drop("_latest"))
     succ, parent = _mapped_sub_areas(orgs)
-    counts = (rows.groupBy("practice_code", "year", "month", "sub_area").agg(F.count(F.lit(1)).alias("n"))
+    counts = (rows
               .join(succ, "sub_area", "left")
               .withColumn("code", F.coalesce("successor", "sub_area"))
               .groupBy("practice_code", "year", "month", "code").agg(F.sum("n").alias("n")))
