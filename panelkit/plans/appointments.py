@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import ratio
+from panelkit.operators import timeframe
 from panelkit.session import shared_dir
 from panelkit.sources import appointments as appt
 from panelkit.sources import filesystem as fsys
@@ -100,6 +101,37 @@ def appointment_wait_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
         "value")
 
 
+def wait_share_metrics(shares: DataFrame) -> DataFrame:
+    """Monthly wait shares as metric-table rows, one metric per wait group."""
+    return shares.select(F.concat(F.lit("Attended appointments waiting "), F.col("wait_group")).alias("metric"),
+                         "year", "month", "org", F.col("numerator").cast("double"),
+                         F.col("denominator").cast("double"))
+
+
+def appointment_wait_share_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wait-group shares of attended appointments per regional body: monthly, quarterly and annual.
+
+    Monthly counts are summed into complete financial quarters and years (a
+    period counts as complete when some body has all of its months); each
+    share is the group's appointments as a percentage of the body's total in
+    that period.
+    """
+    extract = appt.preferred_extract(read_table(spark, tables_dir, "appointment_counts"))
+    shares, _ = wait_shares_from_extract(extract, read_table(spark, tables_dir, "org_records"))
+    # months x bodies x wait groups: small, and read by all three frequencies
+    monthly = wait_share_metrics(shares).persist(StorageLevel.MEMORY_AND_DISK)
+    cols = ["metric", "year", "quarter", "month", "frequency", "org", "numerator", "denominator", "value"]
+    months = monthly.select("metric", "year", F.lit(None).cast("int").alias("quarter"), "month",
+                            F.lit("monthly").alias("frequency"), "org", "numerator", "denominator",
+                            ratio("numerator", "denominator", 100.0).alias("value"))
+    quarters = (timeframe.monthly_to_quarterly(monthly, how="sum", k=100.0)
+                .withColumn("month", F.lit(None).cast("int")).select(*cols))
+    years = (timeframe.monthly_to_annual(monthly, how="sum", k=100.0)
+             .withColumn("quarter", F.lit(None).cast("int")).withColumn("month", F.lit(None).cast("int"))
+             .select(*cols))
+    return months.unionByName(quarters).unionByName(years)
+
+
 def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Add the months of the input that the output table at ``out_dir`` lacks.
 
@@ -236,3 +268,29 @@ b AS (SELECT *, row_number() OVER (PARTITION BY practice_code ORDER BY n DESC, c
 SELECT b.practice_code, b.year, b.month, b.code AS sub_area, par.org AS region_code
 FROM b LEFT JOIN par USING (code) WHERE rn = 1
 """
+
+APPOINTMENT_WAIT_SHARE_ROLLUPS_SQL = f"""
+WITH s AS ({APPOINTMENT_WAIT_SHARES_SQL}),
+m AS (SELECT 'Attended appointments waiting ' || wait_group AS metric, year, month, org,
+             CAST(numerator AS DOUBLE) AS numerator, CAST(denominator AS DOUBLE) AS denominator,
+             CASE WHEN month <= 3 THEN year - 1 ELSE year END AS fy,
+             CAST(floor(((month + 8) % 12) / 3) + 1 AS INTEGER) AS q
+      FROM s),
+qa AS (SELECT metric, fy, q, org, count(DISTINCT month) AS n, coalesce(sum(numerator), 0) AS numerator,
+              coalesce(sum(denominator), 0) AS denominator
+       FROM m GROUP BY ALL),
+ya AS (SELECT metric, fy, org, count(DISTINCT month) AS n, coalesce(sum(numerator), 0) AS numerator,
+              coalesce(sum(denominator), 0) AS denominator
+       FROM m GROUP BY ALL)
+SELECT metric, year, CAST(NULL AS INTEGER) AS quarter, month, 'monthly' AS frequency, org, numerator, denominator,
+       CASE WHEN denominator <> 0 THEN numerator / denominator * 100 END AS value
+FROM m
+UNION ALL
+SELECT metric, fy, q, CAST(NULL AS INTEGER), 'quarterly', org, numerator, denominator,
+       CASE WHEN denominator <> 0 THEN numerator / denominator * 100 END
+FROM (SELECT *, max(CASE WHEN n = 3 THEN 1 ELSE 0 END) OVER (PARTITION BY metric, fy, q) AS ok FROM qa) WHERE ok = 1
+UNION ALL
+SELECT metric, fy, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), 'annual', org, numerator, denominator,
+       CASE WHEN denominator <> 0 THEN numerator / denominator * 100 END
+FROM (SELECT *, max(CASE WHEN n = 12 THEN 1 ELSE 0 END) OVER (PARTITION BY metric, fy) AS ok FROM ya) WHERE ok = 1
+"""

@@ -13,6 +13,7 @@ SQL_CASES = [
     (appointments.appointment_extract_canonical, appointments.APPOINTMENT_EXTRACT_CANONICAL_SQL),
     (appointments.appointment_wait_shares, appointments.APPOINTMENT_WAIT_SHARES_SQL),
     (appointments.practice_region_lookup, appointments.PRACTICE_REGION_LOOKUP_SQL),
+    (appointments.appointment_wait_share_rollups, appointments.APPOINTMENT_WAIT_SHARE_ROLLUPS_SQL),
     (provider_returns.provider_returns_latest, provider_returns.PROVIDER_RETURNS_LATEST_SQL),
     (provider_returns.emergency_4hr_waits, provider_returns.EMERGENCY_4HR_WAITS_SQL),
     (provider_returns.delayed_discharge_monthly, provider_returns.DELAYED_DISCHARGE_MONTHLY_SQL),
