@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import geography as geo
 from panelkit.operators import timeframe
+from panelkit.functions import ratio
 from panelkit.plans.provider_returns import delayed_discharge_monthly, emergency_4hr_waits
+from panelkit.plans.workbooks import bed_occupancy_quarterly
 from panelkit.sources.tables import METRIC_COLUMNS, read_table
 
 DELAYED_DISCHARGE_METRIC = "Delayed discharges as a percentage of patients ready to leave"
@@ -61,3 +63,42 @@ def delayed_discharge_regional(spark: SparkSession, tables_dir: str) -> DataFram
     """Delayed discharges as a share of patients ready to leave per regional body: monthly, quarterly, annual."""
     monthly = delayed_discharge_monthly(spark, tables_dir).withColumn("metric", F.lit(DELAYED_DISCHARGE_METRIC))
     return regional_rollup(spark, tables_dir, monthly, how="mean", k=100.0)
+
+
+# Ten-year population bands that make up the population aged 60 and over.
+AGED_60_PLUS_BANDS = ["60-69", "70-79", "80-89", "90+"]
+
+
+def population_aged_60_plus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population aged 60 and over per (year, regional body), from small-area populations."""
+    bands = geo.band_populations(read_table(spark, tables_dir, "area_populations"),
+                                 read_table(spark, tables_dir, "area_lookup"))
+    return (bands.filter(F.col("band").isin(*AGED_60_PLUS_BANDS))
+            .groupBy("year", F.col("icb_code").alias("org")).agg(F.sum("population").cast("double").alias("population")))
+
+
+def beds_per_1000_aged_60_plus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied overnight and day beds per 1,000 people aged 60 and over, per regional body and quarter.
+
+    Provider bed counts from the bed workbooks move to regional bodies
+    through catchment proportions; the population of a financial year is the
+    mid-year population of the calendar year it starts in.  Quarters of years
+    without a population estimate are left out.
+    """
+    beds = (bed_occupancy_quarterly(spark, tables_dir)
+            .select(F.concat(F.col("metric"), F.lit(" per 1,000 aged 60+")).alias("metric"), "year", "quarter",
+                    F.lit(None).cast("int").alias("month"), F.lit("quarterly").alias("frequency"), "org",
+                    "numerator", F.lit(None).cast("double").alias("denominator"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    end_year = beds.agg(F.max("year")).first()[0] or 0
+    props = geo.provider_proportions(read_table(spark, tables_dir, "catchment_shares"),
+                                     read_table(spark, tables_dir, "area_lookup"),
+                                     read_table(spark, tables_dir, "org_points"), end_year)
+    regional = geo.apply_catchment(beds, props).filter(F.col("org").isNotNull())
+    # bodies x years: a small table
+    pops = F.broadcast(population_aged_60_plus(spark, tables_dir))
+    return (regional.select("metric", "year", "quarter", "frequency", "org", "numerator")
+            .join(pops, ["year", "org"])
+            .select("metric", "year", "quarter", "frequency", "org", "numerator",
+                    F.col("population").alias("denominator"),
+                    ratio("numerator", "population", 1000.0).alias("value")))

@@ -57,3 +57,21 @@ def test_delayed_discharge_regional_frequencies(spark, data_root):
     freqs = {r.frequency for r in out.select("frequency").distinct().collect()}
     assert freqs <= {"monthly", "quarterly", "annual"} and "monthly" in freqs
     assert out.filter(F.col("org").isNotNull() & ~F.col("org").startswith("Q")).count() == 0
+
+
+def test_beds_per_1000_aged_60_plus(spark, data_root):
+    from tests.helpers import duckdb_frame
+
+    tables = f"{data_root}/sf0.1"
+    out = regional.beds_per_1000_aged_60_plus(spark, tables).toPandas()
+    assert len(out) > 0
+    pops = duckdb_frame(tables, """
+        SELECT p.year, l.icb_code AS org, CAST(sum(coalesce(p.population, 0)) AS DOUBLE) AS pop
+        FROM area_populations p
+        JOIN (SELECT DISTINCT lookup_year, lsoa11_code, icb_code FROM area_lookup) l
+          ON l.lookup_year = p.year AND l.lsoa11_code = p.area_code
+        WHERE p.area_code LIKE 'E01%' AND (p.age = '90+' OR TRY_CAST(p.age AS INTEGER) >= 60)
+        GROUP BY ALL""").set_index(["year", "org"])["pop"]
+    for r in out.itertuples():
+        assert math.isclose(r.denominator, pops[(r.year, r.org)], rel_tol=1e-9)
+        assert math.isclose(r.value, r.numerator / r.denominator * 1000, rel_tol=1e-9)
