@@ -33,7 +33,7 @@ ANCHOR_SHARE = 0.5
 SHALLOW = 32
 # Bytes of runs sorted together.
 BATCH_BYTES = 4 << 20
-RUN_SCHEMA = "text_key long, first int, last int, anchor long, content long"
+RUN_SCHEMA = "text_key long, first int, last int, anchor long, content long, known boolean"
 
 
 def anchored_runs(raw: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -54,6 +54,26 @@ def anchored_runs(raw: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return first, last, hashes[places[first]], mixed((sums[last + length] - sums[first]) * down[first]) ^ mixed(shape.astype(np.uint64))
 
 
+def _spread_runs(key: int, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Columns of ``RUN_SCHEMA`` for the runs of one text.
+
+    Runs that are equal within the text are known to be repeated. One of each goes on to be compared with other texts;
+    besides, they are reported as spans under keys of their own, so that a text of one repeated phrase does not send
+    thousands of rows to one task.
+    """
+    known = np.zeros(len(first), bool)
+    values, place, counts = np.unique(content, return_index=True, return_counts=True)
+    if len(values) < len(content):
+        again = np.isin(content, values[counts > 1])
+        starts = np.flatnonzero(again & ~np.concatenate([[False], again[:-1]]))
+        ends = np.flatnonzero(again & ~np.concatenate([again[1:], [False]]))
+        own = mixed(first[starts].astype(np.uint64) + np.array([key], np.int64).view(np.uint64))
+        known = np.repeat([False, True], [len(place), len(starts)])
+        first, last = np.concatenate([first[place], first[starts]]), np.concatenate([last[place], last[ends]])
+        anchor, content = np.concatenate([anchor[place], own]), np.concatenate([values, own])
+    return np.full(len(first), key), first.astype(np.int32), last.astype(np.int32), anchor.view(np.int64), content.view(np.int64), known
+
+
 def blind_trie_groups(buffer: bytes, suffixes: list[int], depth: int, length: int) -> list[list[int]]:
     """Suffixes that are equal over ``length`` bytes, in lexicographic order of the groups.
 
@@ -125,10 +145,9 @@ def _text_runs(docs: DataFrame, length: int) -> DataFrame:
                 raw = np.frombuffer(text.as_py() or b"", np.uint8)
                 if len(raw) >= length and key not in seen:
                     seen.add(key)
-                    first, last, anchor, content = anchored_runs(raw, length)
-                    rows.append((np.full(len(first), key), first.astype(np.int32), last.astype(np.int32), anchor.view(np.int64), content.view(np.int64)))
+                    rows.append(_spread_runs(key, *anchored_runs(raw, length)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names=["text_key", "first", "last", "anchor", "content"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names=["text_key", "first", "last", "anchor", "content", "known"])
 
     return docs.select("text_key", "text").mapInArrow(convert, RUN_SCHEMA)
 
@@ -159,6 +178,7 @@ def _marked_runs(runs: DataFrame) -> DataFrame:
                 same, equal = np.append(same, False), np.append(equal, False)
             whole, sort = equal[:-1] | equal[1:], (same & ~equal)[:-1] | (same & ~equal)[1:]
             middle = [c[1:] if last else c[1:-1] for c in held]
+            whole |= middle[5]
             use = whole | sort
             yield pa.RecordBatch.from_arrays([pa.array(c[use]) for c in (*middle[:4], whole, sort)], names=["text_key", "first", "last", "anchor", "whole", "sort"])
             held = [c[-2:] for c in held]
