@@ -20,8 +20,8 @@ from panelkit.llm.text import read_table
 
 # Bounds of the model: texts it is counted on per language, and entries it keeps (the most frequent).
 TRAINING_TEXTS = 4000
-MODEL_WORDS = 150_000
-MODEL_GRAMS = 150_000
+MODEL_WORDS = 100_000
+MODEL_GRAMS = 100_000
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
 # Unseen words that a task remembers.
@@ -30,13 +30,32 @@ UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+@dataclass
+class FrequencyTable:
+    """Log frequencies: a row of ``logs`` for each of ``keys``, a column for each language."""
+
+    keys: pa.StringArray
+    logs: np.ndarray
+
+    def as_dict(self) -> dict[str, np.ndarray]:
+        return dict(zip(self.keys.to_pylist(), self.logs))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: FrequencyTable
+    grams: FrequencyTable
+
 
-    def score_word(self, word: str) -> np.ndarray:
+class Identifier:
+    """A model made ready for look-ups, with the scores of unseen words that it met last."""
+
+    def __init__(self, model: LanguageModel):
+        self.languages, self.words, self.grams = model.languages, model.words.as_dict(), model.grams.as_dict()
+        self.unseen: dict[str, np.ndarray] = {}
+
+    def back_off(self, word: str) -> np.ndarray:
         """Log frequency per language of an unseen word, from its longest known n-grams."""
         padded, grams = f" {word} ", self.grams
         for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
@@ -45,14 +64,32 @@ class LanguageModel:
                 return sum(found) / len(found)
         return np.zeros(len(self.languages))
 
-
-def _log_frequencies(counts: DataFrame, key: str, languages: list[str], totals: dict[str, float], limit: int) -> dict[str, np.ndarray]:
+    def identify(self, text: str | None) -> tuple[str, float]:
+        """Most likely language of a text and its probability; ``und`` and 0 without letters or without a model."""
+        words = LETTERS.findall(text.lower()) if text else []
+        # the pattern also admits number signs such as superscripts
+        if not self.languages or not any(map(str.isalpha, words)) and not any(map(str.isalpha, "".join(words))):
+            return UNKNOWN, 0.0
+        known, unseen, scores = self.words, self.unseen, []
+        for word in words:
+            score = known.get(word)
+            if score is None and (score := unseen.get(word)) is None:
+                if len(unseen) >= CACHED_WORDS:
+                    unseen.clear()
+                score = unseen[word] = self.back_off(word)
+            scores.append(score)
+        total = np.array(scores).sum(axis=0, dtype=float)
+        best = int(total.argmax())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+
+def _log_frequencies(counts: DataFrame, key: str, languages: list[str], totals: dict[str, float], limit: int) -> FrequencyTable:
     """The ``limit`` most frequent keys with their smoothed log frequency in each language."""
     sums = [F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    rows = counts.groupBy(key).agg(F.sum("n").alias("n"), *sums).orderBy(F.desc("n"), key).limit(limit).toPandas()
+    rows = counts.groupBy(key).agg(F.sum("n").alias("n"), *sums).orderBy(F.desc("n"), key).limit(limit).toArrow().combine_chunks()
     size = np.array([totals.get(name, 0) for name in languages], dtype=float) + SMOOTHING * max(1, len(rows))
-    logs = np.log((rows[[f"n{i}" for i in range(len(languages))]].to_numpy(dtype=float) + SMOOTHING) / size).astype(np.float32)
-    return dict(zip(rows[key], logs))
+    held = np.stack([rows[f"n{i}"].to_numpy().astype(float) for i in range(len(languages))], axis=1)
+    return FrequencyTable(pa.array(rows[key].to_pylist(), pa.string()), np.log((held + SMOOTHING) / size).astype(np.float32))
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", training_texts: int = TRAINING_TEXTS) -> LanguageModel:
@@ -64,7 +101,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {})
+        nothing = FrequencyTable(pa.array([], pa.string()), np.zeros((0, 0), np.float32))
+        return LanguageModel([], nothing, nothing)
     share = F.lit(1.0)
     for name, size in sizes.items():
         if size > training_texts:
@@ -84,25 +122,6 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return model
 
 
-def identify(text: str | None, model: LanguageModel, cache: dict[str, np.ndarray]) -> tuple[str, float]:
-    """Most likely language of a text and its probability; ``und`` and 0 without letters or without a model."""
-    words = LETTERS.findall(text.lower()) if text else []
-    # the pattern also admits number signs such as superscripts
-    if not model.languages or not any(map(str.isalpha, words)) and not any(map(str.isalpha, "".join(words))):
-        return UNKNOWN, 0.0
-    known, scores = model.words, []
-    for word in words:
-        score = known.get(word)
-        if score is None and (score := cache.get(word)) is None:
-            if len(cache) >= CACHED_WORDS:
-                cache.clear()
-            score = cache[word] = model.score_word(word)
-        scores.append(score)
-    total = np.array(scores).sum(axis=0, dtype=float)
-    best = int(total.argmax())
-    return model.languages[best], float(1 / np.exp(total - total[best]).sum())
-
-
 def identify_languages(spark: SparkSession, df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row; columns of ``df`` with these names are replaced.
 
@@ -111,9 +130,9 @@ def identify_languages(spark: SparkSession, df: DataFrame, model: LanguageModel,
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, np.ndarray] = {}
+        identifier = Identifier(shared.value)
         for batch in batches:
-            found = [identify(text.as_py(), shared.value, cache) for text in batch.column(text_col)]
+            found = [identifier.identify(text.as_py()) for text in batch.column(text_col)]
             columns = dict(zip(batch.schema.names, batch.columns))
             yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array([x for x, _ in found], pa.string()),
                                                         "score": pa.array([s for _, s in found], pa.float64())})
