@@ -3,25 +3,25 @@
 The search is exact and goes in three steps.
 
 1. Each document becomes its set of shingles, hashed to 64 bits. Equal sets are one class from here on.
-2. The hash range is cut into more parts than a linked pair can have differing shingles, so such a pair agrees on all
-   shingles of at least one part. Classes that agree on a part are joined into blocks; unrelated documents, even with
-   shared passages, hardly ever do.
-3. Inside each block every class is a T-occurrence query against the inverted lists of the block's shingles: which
-   classes occur in at least T of my lists? DivideSkip merges the short lists and probes the long ones by binary search
-   for the candidates found. Classes that are already connected are not compared again.
+2. A set can only be linked if most of its shingles occur elsewhere: what it may miss is fewer than its rarest ones.
+   Shingles are sorted to see which repeat; sets with too many unique ones drop out, and then others that only shared
+   shingles with those. The rest are joined into blocks by the rarest shingles that they share (prefix filter).
+   Documents that merely quote the same passages drop out here.
+3. Inside each block every set is a T-occurrence query against the inverted lists of the block's shingles: which
+   sets occur in at least T of my lists? DivideSkip merges the short lists and probes the long ones by binary search
+   for the candidates found. Sets that are already connected are not compared again.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
@@ -29,10 +29,14 @@ from panelkit.llm.hashing import ODD, mixed, powers_for
 from panelkit.llm.text import read_table
 from panelkit.session import checkpoint_table
 
-# Factor between the smallest and the largest set of a size class.
-CLASS_RATIO = 1.5
-# Classes of a block compared in one task; larger blocks are compared in pairs of chunks.
+# Sets of at least this size are filtered on a share of their shingles, those with the smallest hashes. The share is
+# this many times what a linked set may miss, so that what is left to share is far from nothing.
+SAMPLED_SIZE = 160
+SAMPLE_FACTOR = 2.5
+# Sets of a block compared in one task; larger blocks are compared in pairs of chunks.
 CHUNK = 4096
+# How often sets that cannot be linked are taken out before the rest are joined.
+FILTER_ROUNDS = 2
 # Weight of a probe against a merged entry when lists are divided.
 PROBE_COST = 0.01
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -55,46 +59,23 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(mixed(hashes))
 
 
-@lru_cache(maxsize=None)
-def size_classes(percent: int, largest: int = 1 << 40) -> tuple[list[int], list[tuple[int, int]]]:
-    """Lower bounds of the size classes, and for each its number of parts and of empty parts it may have.
-
-    Two linked sets differ in at most (1 - t) / (1 + t) times the sum of their sizes.
-    """
-    bounds, parts = [1], []
-    while bounds[-1] < largest:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * CLASS_RATIO)))
-        small = bounds[-1] - 1
-        differing = (100 - percent) * (small + small * 100 // percent) // (100 + percent)
-        spare = 1 + differing // 16
-        parts.append((differing + 1 + spare, spare))
-    return bounds, parts
+def may_miss(size: int, percent: int) -> int:
+    """How many shingles of a set may be missing from a linked one."""
+    return size - ceil(size * percent / 100)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets with a similarity of ``percent`` or more share at least one.
+def filter_tokens(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The hashes by which a set is compared: among small sets all (odd numbers), among large ones a share (even).
 
-    A set has one for each non-empty part, in each size class that its smallest possible partner may fall into. If more
-    parts are empty than were allowed for, its smallest hashes are added: linked sets share one of those in any case.
+    Sets near the limit are in both, so that each linked pair has one of the two in common.
     """
-    n = len(shingles)
-    bounds, parts = size_classes(percent)
-    first = np.searchsorted(bounds, ceil(n * percent / 100), "right") - 1
-    last = np.searchsorted(bounds, n, "right") - 1
-    totals, found = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)]), []
-    for c in range(first, last + 1):
-        count, spare = parts[c]
-        edges = np.concatenate([[0], np.searchsorted(shingles, _part_bounds(count)), [n]])
-        filled = np.flatnonzero(edges[1:] > edges[:-1])
-        found.append(mixed(totals[edges[filled + 1]] - totals[edges[filled]] + (np.uint64(c) << np.uint64(40)) + filled.astype(np.uint64)))
-        if count - len(filled) > spare:
-            found.append(mixed(shingles[: n - ceil(n * percent / 100) + 1] + np.uint64(c + 1)))
-    return np.concatenate(found)
-
-
-@lru_cache(maxsize=4096)
-def _part_bounds(count: int) -> np.ndarray:
-    return np.array([(i << 64) // count for i in range(1, count)], np.uint64)
+    n, tokens = len(shingles), []
+    if n * percent < SAMPLED_SIZE * 100:
+        tokens.append(shingles | np.uint64(1))
+    if n >= SAMPLED_SIZE:
+        limit = int(min(1, SAMPLE_FACTOR * (1 - percent / 100)) * ((1 << 64) - 1))
+        tokens.append(shingles[: np.searchsorted(shingles, np.uint64(limit), "right")] & ~np.uint64(1))
+    return tokens
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -142,39 +123,81 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _as_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``row_key``, ``n_shingles``, ``set_code`` and the ``signatures`` of its set.
-
-    Within a task only the first of equal sets has signatures.
-    """
+    """Per row: ``doc_id``, ``row_key``, ``n_shingles``, ``set_code`` and how many tokens its set must share to be linked,
+    as a small (``need_small``) and as a large one (``need_large``)."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            sizes, codes, found = [], [], []
+            sizes, codes, needs = [], [], ([], [])
             for text in batch.column("text").cast(pa.binary()):
                 shingles = shingle_set(text.as_py() or b"", words)
-                code = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
                 sizes.append(len(shingles))
-                codes.append(code)
-                found.append(signatures(shingles, percent).view(np.int64) if code is not None and code not in seen else None)
-                seen.add(code)
+                codes.append(set_code(shingles))
+                found = {int(t[0] & np.uint64(1)): max(1, len(t) - may_miss(len(shingles), percent)) for t in filter_tokens(shingles, percent) if len(t)}
+                needs[0].append(found.get(1))
+                needs[1].append(found.get(0))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "n_shingles": pa.array(sizes, pa.int64()),
-                                              "set_code": pa.array(codes, pa.int64()), "signatures": pa.array(found, pa.list_(pa.int64()))})
+                                              "set_code": pa.array(codes, pa.int64()), "need_small": pa.array(needs[0], pa.int64()), "need_large": pa.array(needs[1], pa.int64())})
 
-    return docs.mapInArrow(convert, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_code long, signatures array<long>")
+    return docs.mapInArrow(convert, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_code long, need_small long, need_large long")
 
 
-def _agreeing(signed: DataFrame) -> DataFrame:
-    """Links between sets that share a signature: each with the next one in order, so that a group of n has n - 1."""
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_sign, last_code = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            signs, codes = (np.concatenate([last, c.to_numpy(zero_copy_only=False)]) for last, c in zip((last_sign, last_code), batch.columns))
-            last_sign, last_code = signs[-1:], codes[-1:]
-            same = (signs[1:] == signs[:-1]) & (codes[1:] != codes[:-1])
-            yield pa.RecordBatch.from_pydict({"a": codes[1:][same], "b": codes[:-1][same]})
+def set_code(shingles: np.ndarray) -> int | None:
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+
 
-    return (signed.select(F.explode("signatures").alias("sign"), "set_code").repartition("sign").sortWithinPartitions("sign", "set_code")
-            .mapInArrow(neighbours, "a long, b long"))
+def _shared_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``token`` and ``set_code`` for all tokens that two or more different sets have.
+
+    Tokens are sorted, so that neighbours tell. Within a task only the first of equal sets sends its tokens.
+    """
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
+        for batch in batches:
+            found, codes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for text in batch.column("text").cast(pa.binary()):
+                shingles = shingle_set(text.as_py() or b"", words)
+                if (code := set_code(shingles)) not in seen:
+                    seen.add(code)
+                    found += filter_tokens(shingles, percent)
+                    codes.append(np.full(sum(map(len, filter_tokens(shingles, percent))), code))
+            yield pa.RecordBatch.from_pydict({"token": np.concatenate(found).view(np.int64), "set_code": np.concatenate(codes)})
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in (b for b in batches if b.num_rows):
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            # the last row waits for its successor; the row before it is kept for comparison
+            held = [np.concatenate(pair) for pair in zip(held or [c[:1] for c in columns], columns)]
+            yield kept(held, slice(1, -1))
+            held = [c[-2:] for c in held]
+        if held:
+            yield kept(held, slice(1, None))
+
+    def kept(held: list[np.ndarray], rows: slice) -> pa.RecordBatch:
+        other = (held[0][1:] == held[0][:-1]) & (held[1][1:] != held[1][:-1])
+        use = (np.append(False, other) | np.append(other, False))[rows]
+        return pa.RecordBatch.from_pydict({"token": held[0][rows][use], "set_code": held[1][rows][use]})
+
+    return (docs.select("text").mapInArrow(tokens, "token long, set_code long").repartition("token").sortWithinPartitions("token", "set_code")
+            .mapInArrow(shared, "token long, set_code long"))
+
+
+def _candidate_links(spark: SparkSession, shared: DataFrame, needs: DataFrame) -> DataFrame:
+    """Links between sets that share one of their rarest tokens; sets that cannot be linked at all have none.
+
+    ``needs`` has the least number of shared tokens by ``set_code`` and ``large``.
+    """
+    rows = shared.withColumn("large", F.col("token") % 2 == 0)
+    for _ in range(FILTER_ROUNDS):
+        alive = rows.groupBy("set_code", "large").agg(F.count("*").alias("n")).join(needs, ["set_code", "large"]).filter("n >= need")
+        rows = (rows.select("token", "set_code", "large").join(alive.select("set_code", "large", "need"), ["set_code", "large"])
+                .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1"))
+        rows = checkpoint_table(rows, spark, "similarity")
+    of_set = Window.partitionBy("set_code", "large")
+    rarest = (rows.withColumn("n", F.count("*").over(of_set)).withColumn("place", F.row_number().over(of_set.orderBy("df", "token")))
+              .filter("place <= n - need + 1"))
+    before = F.lag("set_code").over(Window.partitionBy("token").orderBy("set_code"))
+    return rarest.select(F.col("set_code").alias("a"), before.alias("b")).filter("a <> b")
 
 
 def _links_in_blocks(members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -204,11 +227,13 @@ def similar_groups(spark: SparkSession, df: DataFrame, words: int = 5, percent:
     nothing. Repeated rows are linked like any equal texts; null ids never name a component unless all its ids are null.
     """
     docs = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"))
-    signed = checkpoint_table(_as_sets(docs, words, percent), spark, "similarity")
-    rows = signed.drop("signatures")
-    sets = rows.filter("set_code is not null").groupBy("set_code").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
+    rows = checkpoint_table(_as_sets(docs, words, percent), spark, "similarity")
+    sets = (rows.filter("set_code is not null").groupBy("set_code")
+            .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("need_small").alias("need_small"), F.min("need_large").alias("need_large")))
+    needs = (sets.select("set_code", F.lit(False).alias("large"), F.col("need_small").alias("need"))
+             .union(sets.select("set_code", F.lit(True), "need_large")).filter("need is not null"))
 
-    blocks = connected_components(spark, _agreeing(signed))
+    blocks = connected_components(spark, _candidate_links(spark, _shared_tokens(docs, words, percent), needs))
     sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     # a block of several chunks is compared chunk by chunk: each pair of chunks meets in one task
     chunked = (blocks.join(sizes, "component").join(sets.select(F.col("set_code").alias("node"), "row_key"), "node")
