@@ -69,6 +69,8 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
             .withColumn("first", edge(F.col("shard"))).withColumn("end", edge(F.col("shard") + 1))
             .filter(F.col("end") > F.col("first"))
+            # there are few sources but many draws, which every task now makes for some shards
+            .repartition("shard", "source_no")
             .withColumn("draw", F.explode(F.sequence(F.col("first"), F.col("end") - 1)))
             .withColumn("block", ((F.col("draw") % n) * multiplier + turn) % n)
             .select("shard", "source_no", "draw", "block"))
@@ -106,7 +108,8 @@ def mix_sources(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
     from_word = F.greatest(F.col("start"), F.col("block") * block_words)
     to_word = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     runs = (placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first_block, last_block))))
-            .join(copies, ["source_no", "block"], "left")
+            # the size of generated rows is underestimated; they grow with the corpus and are never broadcast
+            .join(copies.hint("merge"), ["source_no", "block"], "left")
             .withColumn("run", F.when(F.col("copies") > 0, F.struct(
                 (from_word - F.col("start")).alias("first"), (to_word - from_word).alias("words"), F.col("copies").alias("copies")))))
     keys = ["row_no", "doc_id", "row_key", "source", "size", "source_size", "target"]
