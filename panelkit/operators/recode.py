@@ -92,7 +92,7 @@ def recode_statistical_rows(rows: DataFrame, weights: DataFrame, one_to_one: Dat
 
     later = stat.filter(F.col("year") >= one_to_one_from)
     if one_to_one is not None:
-        m = sized_broadcast(one_to_one.select(F.col("code").alias("org"), F.col("icb_code").alias("_to")).distinct())
+        m = one_to_one.groupBy(F.col("code").alias("org")).agg(F.min("icb_code").alias("_to"))
         later = (later.join(m, "org", "left").withColumn("org", F.coalesce("_to", "org")).select(*cols))
 
     earlier = stat.filter(F.col("year") < one_to_one_from)
@@ -106,8 +106,10 @@ def recode_statistical_rows(rows: DataFrame, weights: DataFrame, one_to_one: Dat
              .groupBy(*PERIOD_COLUMNS, F.col("icb_code").alias("org"))
              .agg(F.sum(F.col("numerator") * F.col("share")).alias("numerator"),
                   F.sum(F.col("denominator") * F.col("share")).alias("denominator"),
-                  (F.sum(F.col("value") * F.col("share"))
-                   / F.sum(F.when(F.col("value").isNotNull(), F.col("share")))).alias("_wv")))
+                  F.sum(F.col("value") * F.col("share")).alias("_vs"),
+                  F.sum(F.when(F.col("value").isNotNull(), F.col("share"))).alias("_s"))
+             # a body without people has no share to average over
+             .withColumn("_wv", ratio("_vs", "_s")))
     scales = sized_broadcast(metric_scales(rows))
     split = (split.join(scales, "metric", "left")
              .withColumn("value", F.coalesce(ratio("numerator", "denominator") * F.col("k"), F.col("_wv")))
@@ -115,40 +117,32 @@ def recode_statistical_rows(rows: DataFrame, weights: DataFrame, one_to_one: Dat
     return regional.unionByName(later).unionByName(unmatched).unionByName(split)
 
 
-# Ten-year age bands and the broad band each collapses into.
-BROAD_AGE_BANDS = {
-    "0-9": "0-29", "10-19": "0-29", "20-29": "0-29",
-    "30-39": "30-59", "40-49": "30-59", "50-59": "30-59",
-    "60-69": "60+", "70-79": "60+", "80-89": "60+", "80+": "60+", "90+": "60+",
-}
+# The age band in a metric's name: a range of years or an open end, after the words "age band".
+AGE_BAND_PATTERN = r"(age band\D*)(\d+)(-\d+|\+)"
 
 
-def broad_band_name(metric: Column) -> Column:
-    """Metric name with its ten-year age band replaced by the broad band."""
-    out = metric
-    for fine, broad in BROAD_AGE_BANDS.items():
-        out = F.regexp_replace(out, F.lit(fine.replace("+", r"\+")), F.lit(broad))
-    return out
+def broad_age_band(metric: Column) -> Column:
+    """Metric name with its age band widened to 0-29, 30-59 or 60+, by the youngest age in it."""
+    youngest = F.regexp_extract(metric, AGE_BAND_PATTERN, 2).try_cast("int")
+    band = F.when(youngest < 30, "0-29").when(youngest < 60, "30-59").otherwise("60+")
+    # only the band itself changes; other numbers in the name stay
+    head = F.regexp_extract(metric, r"^(.*?age band\D*)\d+(-\d+|\+)", 1)
+    tail = F.regexp_extract(metric, r"age band\D*\d+(?:-\d+|\+)(.*)$", 1)
+    return F.when(youngest.isNull(), metric).otherwise(F.concat(head, band, tail))
 
 
 def coarsen_age_bands(rows: DataFrame) -> DataFrame:
-    """Collapse metrics named with an 'age band' into 0-29, 30-59 and 60+ bands.
+    """Add up age-banded metrics into three broad bands; other metrics pass through.
 
-    Rows of metrics whose name contains 'age band' are renamed to their broad
-    band and summed per period and org: numerators add up, denominators are
-    averaged (the bands share one population), and the value is
-    ``numerator / denominator * 100``.  Other rows pass through unchanged.
+    The people counted differ between bands and add up; the population behind
+    them is the same one and is averaged.  Values are percentages.
     """
-    cols = PERIOD_COLUMNS + ["org", "numerator", "denominator", "value"]
-    rows = rows.select(*cols)
-    banded = F.col("metric").contains("age band")
-    other = rows.filter(~banded | F.col("metric").isNull())
-    collapsed = (rows.filter(banded).withColumn("metric", broad_band_name(F.col("metric")))
-                 .groupBy("year", "quarter", "month", "org", "frequency", "metric")
-                 .agg(F.sum("numerator").alias("numerator"), F.avg("denominator").alias("denominator"))
-                 .withColumn("value", ratio("numerator", "denominator", 100.0))
-                 .select(*cols))
-    return other.unionByName(collapsed)
+    banded = F.coalesce(F.col("metric").contains("age band"), F.lit(False))
+    keys = [*PERIOD_COLUMNS, "org"]
+    tidy = rows.select(*keys, "numerator", "denominator", "value")
+    broad = (tidy.filter(banded).withColumn("metric", broad_age_band(F.col("metric"))).groupBy(*keys)
+             .agg(F.sum("numerator").alias("numerator"), F.mean("denominator").alias("denominator")))
+    return tidy.filter(~banded).unionByName(broad.withColumn("value", ratio("numerator", "denominator", 100.0)))
 
 
 def retain_history(previous: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:

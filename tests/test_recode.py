@@ -194,3 +194,19 @@ def test_age_band_coarsening_matches_sql(spark, data_root, which):
 def test_ons_to_health_codes_matches_sql(spark, data_root, which):
     tables = f"{data_root}/{which}"
     check_against_sql(geography.ons_to_health_codes(spark, tables), tables, geography.ONS_TO_HEALTH_CODES_SQL)
+
+
+def test_only_the_age_band_of_a_name_changes(spark):
+    names = ["Smokers of 30-39 a day, age band 80-89 (%)", "Carers, age band 90+", "Falls, age band unknown"]
+    df = spark.createDataFrame([(n,) for n in names], "metric string")
+    assert [r[0] for r in df.select(recode.broad_age_band(F.col("metric"))).collect()] == [
+        "Smokers of 30-39 a day, age band 60+ (%)", "Carers, age band 60+", "Falls, age band unknown"]
+
+
+def test_bodies_without_people_do_not_stop_the_recoding(spark):
+    rows = spark.createDataFrame([("m", 2018, None, None, "annual", "E54000001", None, None, 5.0), ("m", 2022, None, None, "annual", "E54000002", 1.0, 2.0, 0.5)],
+                                 "metric string, year int, quarter int, month int, frequency string, org string, numerator double, denominator double, value double")
+    weights = spark.createDataFrame([(2018, "E54000001", "QA", 0.0), (2018, "E54000001", "QB", 10.0)], "weight_year int, code string, icb_code string, population double")
+    codes = spark.createDataFrame([("E54000002", "QC")], "code string, icb_code string")
+    found = {r["org"]: r["value"] for r in recode.recode_statistical_rows(rows, weights, codes).collect()}
+    assert found == {"QA": None, "QB": 5.0, "QC": 0.5}
