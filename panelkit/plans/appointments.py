@@ -132,6 +132,10 @@ def appointment_wait_share_rollups(spark: SparkSession, tables_dir: str) -> Data
     return months.unionByName(quarters).unionByName(years)
 
 
+WAIT_SHARE_SCHEMA = ("year int, month int, org string, wait_group string, numerator bigint, denominator bigint, "
+                     "value double")
+
+
 def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Add the months of the input that the output table at ``out_dir`` lacks.
 
@@ -165,16 +169,16 @@ def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> D
         for year, month in missing:
             src = f"{staging}/year={year}/month={month}"
             if fsys.exists(spark, src):
-                fsys.rename(spark, src, f"{data_dir}/year={year}/month={month}")
+                if not fsys.rename(spark, src, f"{data_dir}/year={year}/month={month}"):
+                    raise OSError(f"could not move {src} to {data_dir}")
             else:
                 # a month whose rows are all filtered out still counts as written
                 fsys.mkdirs(spark, f"{data_dir}/year={year}/month={month}")
     if not fsys.exists(spark, data_dir):
-        return spark.createDataFrame([], "year int, month int, org string, wait_group string, numerator bigint, "
-                                         "denominator bigint, value double")
-    return (spark.read.option("basePath", data_dir).parquet(data_dir)
-            .select(F.col("year").cast("int"), F.col("month").cast("int"), "org", "wait_group", "numerator",
-                    "denominator", "value"))
+        return spark.createDataFrame([], WAIT_SHARE_SCHEMA)
+    # the schema is given: months without an attended appointment are folders without files
+    return spark.read.schema(WAIT_SHARE_SCHEMA).option("basePath", data_dir).parquet(data_dir).select(
+        "year", "month", "org", "wait_group", "numerator", "denominator", "value")
 
 
 def appointment_refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
