@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions import ratio
 from panelkit.operators.knn import knn_impute_long
 from panelkit.plans.common import DEFAULT_PANEL_TARGET_SQL, configured_metrics, default_panel_target
 from panelkit.sources import org_records as orgrec
@@ -40,16 +41,35 @@ def panel_long(metrics: DataFrame, config: DataFrame, orgs: DataFrame, target: s
         if missing:
             raise UnknownMetricError(f"metrics missing from the configuration: {missing}")
     keep = configured_metrics(config).select("metric")
-    rows = (metrics.dropDuplicates()
-            .filter((F.col("frequency") == "annual") & F.col("org").startswith("Q"))
-            .join(F.broadcast(keep), "metric", "left_semi"))
-    years = rows.filter((F.col("metric") == target) & F.col("value").isNotNull()).select("year").distinct()
-    per_key = (rows.join(F.broadcast(years), "year", "left_semi")
-               .groupBy("org", "year", "metric").agg(F.avg("value").alias("value")))
-    return (per_key.join(orgrec.higher_region(orgs), "org", "left")
+    rows = metrics.dropDuplicates().filter(F.col("org").startswith("Q")).join(keep, "metric", "left_semi")
+    values = annual_values(rows)
+    years = values.filter((F.col("metric") == target) & F.col("value").isNotNull()).select("year").distinct()
+    return (values.join(F.broadcast(years), "year", "left_semi").join(orgrec.higher_region(orgs), "org", "left")
             .select("org", "year", "nhs_region", "metric", "value", (F.col("year") >= 2020).alias("pandemic")))
 
 
+def annual_values(rows: DataFrame) -> DataFrame:
+    """One value per metric, org and calendar year.
+
+    Published annual rows count as they are.  A metric without any is averaged
+    from its monthly rows, or else its quarterly ones, weighted by denominator,
+    for the years that some org has complete; quarter 4 counts to the next year.
+    """
+    finest = F.when(F.col("frequency") == "annual", 0).when(F.col("frequency") == "monthly", 1).when(F.col("frequency") == "quarterly", 2)
+    rows = rows.withColumn("_f", finest)
+    used = rows.groupBy("metric").agg(F.min("_f").alias("_f"))
+    weight = F.when(F.col("value").isNotNull(), F.when(F.col("_f") == 0, 0.0).otherwise(F.coalesce("denominator", F.lit(0.0))))
+    year = F.col("year") + F.when((F.col("_f") == 2) & (F.col("quarter") == 4), 1).otherwise(0)
+    per_org = (rows.join(used, ["metric", "_f"]).withColumn("year", year.cast("int")).withColumn("_w", weight)
+               .groupBy("metric", "_f", "org", "year")
+               .agg(F.count_distinct(F.when(F.col("_f") == 1, F.col("month")).otherwise(F.col("quarter"))).alias("_n"),
+                    F.sum(F.col("value") * F.col("_w")).alias("_vw"), F.sum("_w").alias("_w"), F.avg("value").alias("_v")))
+    needed = F.when(F.col("_f") == 1, 12).when(F.col("_f") == 2, 4).otherwise(0)
+    complete = F.max(F.col("_n") >= needed).over(Window.partitionBy("metric", "year"))
+    return (per_org.withColumn("_complete", complete).filter("_complete")
+            .select("metric", "org", "year", F.coalesce(ratio("_vw", "_w"), F.col("_v")).alias("value")))
+
+
 def _inputs(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "metric_values"), read_table(spark, tables_dir, "metric_config"),
             read_table(spark, tables_dir, "org_records"))
@@ -61,17 +81,17 @@ def load_panel(spark: SparkSession, tables_dir: str, target: str | None = None,
     target = target or default_panel_target(spark, tables_dir)
     metrics, config, orgs = _inputs(spark, tables_dir)
     if target is None:
-        return panel_long(metrics.limit(0), config, orgs, "", check_unknown=False), None
+        return panel_long(metrics if check_unknown else metrics.limit(0), config, orgs, "", check_unknown), None
     return panel_long(metrics, config, orgs, target, check_unknown=check_unknown), target
 
 
 def modelling_panel_long(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Annual region-level panel of configured metrics for one target, long form.
 
-    Metrics missing from the configuration are left out here; ``panel_long``
-    with ``check_unknown=True`` is the strict form that stops on them.
+    Raises ``UnknownMetricError`` if a metric is missing from the
+    configuration; ``load_panel`` leaves such metrics out.
     """
-    return load_panel(spark, tables_dir, target)[0]
+    return load_panel(spark, tables_dir, target, check_unknown=True)[0]
 
 
 def panel_wide(panel: DataFrame, metric_names: list[str]) -> DataFrame:
@@ -288,7 +308,7 @@ def weighted_scaling(panel: DataFrame, weights: DataFrame, labels: DataFrame, ta
              .filter(F.col("value").isNotNull() & F.col("w").isNotNull()))
     stats = (train.groupBy("metric")
              .agg(F.sum("w").alias("_sw"), F.sum(F.col("w") * F.col("value")).alias("_swx"))
-             .withColumn("mean", F.col("_swx") / F.col("_sw")))
+             .withColumn("mean", ratio("_swx", "_sw")))
     spread = (train.join(stats.select("metric", "mean", "_sw"), "metric")
               .groupBy("metric", "mean", "_sw")
               .agg(F.sum(F.col("w") * (F.col("value") - F.col("mean")) ** 2).alias("_ss")))
@@ -338,16 +358,25 @@ def experiment_grid(spark: SparkSession, tables_dir: str, target: str | None = N
 
 _PANEL_CTE = f"""
 tgt AS ({DEFAULT_PANEL_TARGET_SQL}),
-rows AS (SELECT DISTINCT metric, year, quarter, month, frequency, org, org_name, numerator, denominator, value
-         FROM metric_values WHERE frequency = 'annual' AND org LIKE 'Q%'
-           AND metric IN (SELECT metric FROM metric_config WHERE lower(trim(status)) IN ('include', 'modelled'))),
+regional AS (SELECT DISTINCT metric, year, quarter, month, frequency, org, org_name, numerator, denominator, value
+             FROM metric_values WHERE org LIKE 'Q%'
+               AND metric IN (SELECT metric FROM metric_config WHERE lower(trim(status)) IN ('include', 'modelled'))),
+used AS (SELECT metric, CASE WHEN bool_or(frequency = 'annual') THEN 'annual' WHEN bool_or(frequency = 'monthly') THEN 'monthly'
+                             ELSE 'quarterly' END AS frequency FROM regional GROUP BY 1),
+periods AS (SELECT metric, org, frequency, year + CASE WHEN frequency = 'quarterly' AND quarter = 4 THEN 1 ELSE 0 END AS year,
+                   coalesce(month, quarter) AS period, value, coalesce(denominator, 0) AS w FROM regional JOIN used USING (metric, frequency)),
+per_org AS (SELECT metric, org, frequency, year, count(DISTINCT period) AS n,
+                   CASE WHEN frequency <> 'annual' AND sum(w) FILTER (WHERE value IS NOT NULL) <> 0
+                        THEN sum(value * w) / sum(w) FILTER (WHERE value IS NOT NULL) ELSE avg(value) END AS value
+            FROM periods GROUP BY metric, org, frequency, year),
+rows AS (SELECT * FROM per_org QUALIFY max(n) OVER (PARTITION BY metric, year)
+                                       >= CASE frequency WHEN 'annual' THEN 0 WHEN 'monthly' THEN 12 ELSE 4 END),
 yrs AS (SELECT DISTINCT year FROM rows WHERE metric = (SELECT metric FROM tgt) AND value IS NOT NULL),
 hr AS (SELECT org_code AS org, min(r.target) AS nhs_region
        FROM (SELECT org_code, unnest(rels) AS r FROM org_records)
        WHERE r.status = 'Active' AND r.target LIKE 'Y%' GROUP BY 1),
 panel AS (SELECT k.org, k.year, hr.nhs_region, k.metric, k.value, k.year >= 2020 AS pandemic
-          FROM (SELECT org, year, metric, avg(value) AS value FROM rows WHERE year IN (SELECT year FROM yrs)
-                GROUP BY ALL) k LEFT JOIN hr USING (org)),
+          FROM (SELECT org, year, metric, value FROM rows WHERE year IN (SELECT year FROM yrs)) k LEFT JOIN hr USING (org)),
 tpairs AS (SELECT org, year, nhs_region, value FROM panel WHERE metric = (SELECT metric FROM tgt) AND value IS NOT NULL),
 yrank AS (SELECT year, dense_rank() OVER (ORDER BY year DESC) AS r FROM (SELECT DISTINCT year FROM tpairs)),
 labels AS (SELECT t.org, t.year, CASE WHEN y.r = 1 THEN 'test' WHEN y.r = 2 THEN 'validation' ELSE 'train' END AS split

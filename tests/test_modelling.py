@@ -5,7 +5,7 @@ from panelkit.plans import baselines, modelling
 from tests.helpers import check_against_sql
 
 SQL_CASES = [
-    (modelling.modelling_panel_long, modelling.MODELLING_PANEL_LONG_SQL),
+    (lambda spark, tables: modelling.load_panel(spark, tables)[0], modelling.MODELLING_PANEL_LONG_SQL),
     (modelling.case_weights, modelling.CASE_WEIGHTS_SQL),
     (modelling.year_split_labels, modelling.YEAR_SPLIT_LABELS_SQL),
     (modelling.region_folds, modelling.REGION_FOLDS_SQL),
@@ -19,7 +19,7 @@ SQL_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__.strip("<>") for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf0.1", "sf0.01"])
 def test_modelling_jobs_match_sql(spark, data_root, job, sql, which):
     tables = f"{data_root}/{which}"
@@ -32,6 +32,27 @@ def test_panel_stops_on_unknown_metrics(spark, data_root):
     orgs = spark.read.parquet(f"{data_root}/sf0.01/org_records.parquet")
     with pytest.raises(modelling.UnknownMetricError):
         modelling.panel_long(metrics, config, orgs, "x", check_unknown=True)
+    with pytest.raises(modelling.UnknownMetricError):
+        modelling.modelling_panel_long(spark, f"{data_root}/sf0.01")
+
+
+def test_annual_values_of_monthly_and_quarterly_series(spark):
+    rows = [("m", "monthly", 2020, None, i + 1, "QA", 1.0 if i < 6 else 3.0, 1.0 if i < 6 else 3.0) for i in range(12)]
+    rows += [("m", "monthly", 2021, None, 1, "QA", 9.0, 1.0), ("m", "monthly", 2020, None, 2, "QB", 5.0, None)]
+    rows += [("q", "quarterly", 2019, 4, None, "QA", 8.0, 0.0)] + [("q", "quarterly", 2020, i, None, "QA", 4.0, 0.0) for i in (1, 2, 3)]
+    rows += [("a", "annual", 2020, None, None, "QA", 7.0, 2.0), ("a", "monthly", 2020, None, 1, "QA", 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "metric string, frequency string, year int, quarter int, month int, org string, value double, denominator double")
+    found = {(r["metric"], r["org"], r["year"]): r["value"] for r in modelling.annual_values(df).collect()}
+    # 2021 is incomplete; quarter 4 of 2019 belongs to 2020
+    assert found == {("m", "QA", 2020): 2.5, ("m", "QB", 2020): 5.0, ("q", "QA", 2020): 5.0, ("a", "QA", 2020): 7.0}
+
+
+def test_scaling_without_weights(spark):
+    panel = spark.createDataFrame([("QA", 2020, "p", 1.0), ("QB", 2020, "p", 3.0)], "org string, year int, metric string, value double")
+    weights = spark.createDataFrame([("QA", 2020, 0), ("QB", 2020, 0)], "org string, year int, weight long")
+    labels = spark.createDataFrame([("QA", 2020, "train"), ("QB", 2020, "train")], "org string, year int, split string")
+    rows = modelling.weighted_scaling(panel, weights, labels, "t").collect()
+    assert len(rows) == 2 and all(r["mean"] is None and r["scaled"] is None for r in rows)
 
 
 def test_random_split_shares_and_determinism(spark, data_root):
