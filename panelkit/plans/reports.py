@@ -7,14 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.recode import BROAD_AGE_BANDS, coarsen_age_bands
+from panelkit.operators.recode import coarsen_age_bands
 from panelkit.plans.common import DEFAULT_TARGET_SQL, configured_metrics, default_target, status_norm
 from panelkit.session import shared_dir
 from panelkit.sources.tables import METRIC_COLUMNS, metric_values, read_table
 
-# Largest number of regional bodies a densified series may carry; the set of
-# bodies is fixed by the geography (42 today).
-MAX_REGIONS = 10_000
 
 
 class MetricTableError(RuntimeError):
@@ -145,15 +142,10 @@ def lagged_correlation(spark: SparkSession, tables_dir: str, metric_a: str | Non
 def densify_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every regional body for every period of each metric; missing counts filled with zero."""
     rows = metric_values(spark, tables_dir).filter(F.col("org").startswith("Q")).drop("org_name").distinct()
-    regions = rows.select("org").distinct()
-    n_regions = regions.limit(MAX_REGIONS + 1).count()
-    if n_regions > MAX_REGIONS:
-        raise ValueError(f"more than {MAX_REGIONS} regional codes; densify per region group instead")
-    # the set of regional bodies is small and fixed: it travels as a literal list
-    codes = sorted(r.org for r in regions.collect())
     keys = ["metric", "year", "quarter", "month", "frequency"]
-    grid = (rows.select(*keys).distinct()
-            .withColumn("org", F.explode(F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>"))))
+    # one row: the list of all regional bodies, a fixed set
+    bodies = rows.agg(F.collect_set("org").alias("_orgs"))
+    grid = (rows.select(*keys).distinct().join(F.broadcast(bodies)).withColumn("org", F.explode("_orgs")).drop("_orgs"))
     facts = rows.select(*[F.col(c).alias("_r_" + c) for c in [*keys, "org", "numerator", "denominator", "value"]])
     cond = [grid[k].eqNullSafe(facts["_r_" + k]) for k in [*keys, "org"]]
     hit = F.col("_r_metric").isNotNull()
@@ -191,7 +183,7 @@ def validate_metric_table(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """Write the fault table to ``out_dir``; raise ``MetricTableError`` when metrics are unknown."""
     faults = metric_table_faults(read_table(spark, tables_dir, "metric_values"),
                                  read_table(spark, tables_dir, "metric_config"))
-    faults.write.mode("overwrite").parquet(out_dir)
+    faults.write.parquet(out_dir)
     written = spark.read.parquet(out_dir)
     unknown = [r.metric for r in written.filter(F.col("kind") == "unknown_metric").select("metric").limit(20).collect()]
     if unknown:
@@ -200,14 +192,11 @@ def validate_metric_table(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def metric_table_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fault table of the metric table, written under the shared directory and returned.
+    """Write the fault table of the metric table under the shared directory and return it.
 
-    ``validate_metric_table`` is the form that stops a pipeline on unknown metrics.
+    Raises ``MetricTableError`` after writing if metrics are unknown.
     """
-    out_dir = shared_dir(spark, "panelkit", "metric_table_faults", uuid.uuid4().hex)
-    metric_table_faults(read_table(spark, tables_dir, "metric_values"),
-                        read_table(spark, tables_dir, "metric_config")).write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return validate_metric_table(spark, tables_dir, shared_dir(spark, "panelkit", "metric_table_faults", uuid.uuid4().hex))
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,18 +237,13 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("_s.source") != "model", F.col("_s.score") < F.col("test_value")).alias("better")))
 
 
-def _broad_band_sql(col: str) -> str:
-    out = col
-    for fine, broad in BROAD_AGE_BANDS.items():
-        out = f"replace({out}, '{fine}', '{broad}')"
-    return out
-
-
-AGE_BAND_COARSENING_SQL = f"""
+AGE_BAND_COARSENING_SQL = r"""
 WITH r AS (SELECT metric, year, quarter, month, frequency, org, numerator, denominator, value
            FROM (SELECT DISTINCT * FROM metric_values)
            WHERE metric IN (SELECT metric FROM metric_config WHERE lower(trim(status)) IN ('include', 'modelled'))),
-c AS (SELECT {_broad_band_sql("metric")} AS metric, year, quarter, month, frequency, org,
+c AS (SELECT regexp_replace(metric, '(age band\D*)\d+(-\d+|\+)', '\1' ||
+                           CASE WHEN try_cast(regexp_extract(metric, 'age band\D*(\d+)', 1) AS INT) < 30 THEN '0-29'
+                                WHEN try_cast(regexp_extract(metric, 'age band\D*(\d+)', 1) AS INT) < 60 THEN '30-59' ELSE '60+' END) AS metric, year, quarter, month, frequency, org,
              sum(numerator) AS numerator, avg(denominator) AS denominator
       FROM r WHERE contains(metric, 'age band') GROUP BY ALL)
 SELECT * FROM r WHERE NOT contains(metric, 'age band')

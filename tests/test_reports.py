@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import reports
+from panelkit.sources.tables import read_table
 from tests.helpers import check_against_sql
 
 SQL_CASES = [
@@ -17,14 +18,15 @@ SQL_CASES = [
     (reports.numerator_remainder_rows, reports.NUMERATOR_REMAINDER_ROWS_SQL),
     (reports.lagged_correlation, reports.LAGGED_CORRELATION_SQL),
     (reports.densify_region_series, reports.DENSIFY_REGION_SERIES_SQL),
-    (reports.metric_table_validate, reports.METRIC_TABLE_VALIDATE_SQL),
+    (lambda spark, tables: reports.metric_table_faults(read_table(spark, tables, "metric_values"), read_table(spark, tables, "metric_config")),
+     reports.METRIC_TABLE_VALIDATE_SQL),
     (reports.best_model_per_setting, reports.BEST_MODEL_PER_SETTING_SQL),
     (reports.best_model_per_target, reports.BEST_MODEL_PER_TARGET_SQL),
     (reports.model_vs_baseline, reports.MODEL_VS_BASELINE_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__.strip("<>") for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
 def test_report_jobs_match_sql(spark, data_root, job, sql, which):
     tables = f"{data_root}/{which}"
