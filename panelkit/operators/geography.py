@@ -189,3 +189,33 @@ def deprivation_quintile_shares(pops: DataFrame, lookup: DataFrame) -> DataFrame
     total = F.sum("population").over(Window.partitionBy("year", "icb_code"))
     return per.withColumn("share", ratio("population", total)).select("year", "icb_code", "quintile", "population",
                                                                      "share")
+
+
+def split_district_populations(pops: DataFrame, lookup: DataFrame, base_year: int) -> DataFrame:
+    """District populations of later years spread over small areas as their people were in ``base_year``.
+
+    A small area gets its share of its district's people in the same age
+    band; where the band had nobody, all small areas get equal shares.  Per
+    year, district and band the result adds up to the district's population.
+    Columns: year, district_code, icb_code, lsoa11_code, band, population.
+    """
+    bands = (pops.withColumn("band", age_band()).groupBy("area_code", "year", "band")
+             .agg(F.sum(F.coalesce("population", F.lit(0))).cast("double").alias("population")))
+    areas = (lookup.filter(F.col("lookup_year") == base_year).groupBy("lsoa11_code")
+             .agg(F.min("district_code").alias("district_code"), F.min("icb_code").alias("icb_code")))
+    base = (bands.filter((F.col("year") == base_year) & F.col("area_code").startswith("E01"))
+            .select(F.col("area_code").alias("lsoa11_code"), "band", F.col("population").alias("_base")))
+    districts = (bands.filter((F.col("year") > base_year) & F.col("area_code").rlike("^E0[67]"))
+                 .withColumnRenamed("area_code", "district_code"))
+    peers = Window.partitionBy("year", "district_code", "band")
+    held = F.coalesce("_base", F.lit(0.0))
+    share = F.coalesce(ratio(held, F.sum(held).over(peers)), F.lit(1.0) / F.count(F.lit(1)).over(peers))
+    return (districts.join(areas, "district_code").join(base, ["lsoa11_code", "band"], "left")
+            .select("year", "district_code", "icb_code", "lsoa11_code", "band", (F.col("population") * share).alias("population")))
+
+
+def regional_band_shares(areas: DataFrame) -> DataFrame:
+    """Population per (year, icb_code, band) and its share of the body's total that year."""
+    total = F.sum("population").over(Window.partitionBy("year", "icb_code"))
+    return (areas.groupBy("year", "icb_code", "band").agg(F.sum("population").alias("population"))
+            .withColumn("share", ratio("population", total)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import geography as geo
 from panelkit.operators import recode
+from panelkit.session import run_dir
 from panelkit.sources import org_records as orgrec
 from panelkit.sources.tables import metric_values, read_table
 
@@ -40,12 +41,26 @@ def ons_to_health_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric rows on statistical area codes recoded to regional bodies.
 
     Older codes are split over bodies by small-area population shares of the
-    row's year; newer codes keep a one-to-one code (no code map is part of
-    the tables, so they keep their own code); regional rows pass through.
+    row's year; newer codes go to their body by the published code list, in
+    which a code means the same body in every edition; regional rows pass
+    through.
     """
     weights = recode.statistical_code_weights(read_table(spark, tables_dir, "area_populations"),
                                               read_table(spark, tables_dir, "area_lookup"))
-    return recode.recode_statistical_rows(metric_values(spark, tables_dir), weights)
+    codes = read_table(spark, tables_dir, "body_codes").select(F.col("body_code").alias("code"), F.col("region_code").alias("icb_code"))
+    return recode.recode_statistical_rows(metric_values(spark, tables_dir), weights, codes)
+
+
+def district_population_split(spark: SparkSession, tables_dir: str, base_year: int = 2020) -> DataFrame:
+    """Small-area populations by age band for the years after ``base_year``, from district totals.
+
+    The summed populations per regional body, with each band's share, are
+    written under the shared directory.
+    """
+    areas = geo.split_district_populations(read_table(spark, tables_dir, "area_populations"),
+                                           read_table(spark, tables_dir, "area_lookup"), base_year)
+    geo.regional_band_shares(areas).write.parquet(run_dir(spark, "district_population_regions"))
+    return areas
 
 
 def org_to_region(spark: SparkSession, tables_dir: str) -> DataFrame:
