@@ -187,7 +187,8 @@ def _candidate_links(spark: SparkSession, shared: DataFrame, needs: DataFrame) -
 
     ``needs`` has the least number of shared tokens by ``set_code`` and ``large``.
     """
-    rows = shared.withColumn("large", F.col("token") % 2 == 0)
+    # the sort behind these rows is not repeated for each use
+    rows = checkpoint_table(shared, spark, "similarity").withColumn("large", F.col("token") % 2 == 0)
     for _ in range(FILTER_ROUNDS):
         alive = rows.groupBy("set_code", "large").agg(F.count("*").alias("n")).join(needs, ["set_code", "large"]).filter("n >= need")
         rows = (rows.select("token", "set_code", "large").join(alive.select("set_code", "large", "need"), ["set_code", "large"])
