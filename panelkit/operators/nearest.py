@@ -7,14 +7,12 @@ straight line, hence also along the ellipsoid, so the reference points closer
 than ``c_L`` are all inside that block and their ranks among the block's
 points are their true ranks.
 
-One pass decides, per query point, a level that is sure to hold its ``n``
-nearest: from cell counts (no pairs) find the first level L* whose block holds
-at least ``n`` reference points.  Those points lie within a straight line of
-``2*sqrt(3)*c_L*`` and so within a geodesic of ``pi*sqrt(3)*c_L* < 8*c_L*``;
-at level ``L* + 3`` at least ``n`` points are closer than the cell edge.  Pairs
-are then formed only in the block at that level (or, when no level qualifies,
-at the coarsest level, whose block covers the whole earth).  The work is two
-equi-joins on cell keys plus a window per query point; no driver loop.
+Two passes find the ``n`` nearest.  From cell counts (no pairs) comes the first
+level whose block holds at least ``n`` reference points; the distances to the
+few points in that block bound how far away the ``n`` nearest can be.  The
+second pass forms pairs in the block of the smallest cells larger than that
+bound.  Cells start at a few metres, so that dense towns do not meet as a
+whole.  The work is equi-joins on cell keys plus windows per query point.
 """
 
 from __future__ import annotations
@@ -44,7 +42,8 @@ def average_rank(order_col: str, partition: list[str]):
     return F.rank().over(w) + (ties - 1) / 2.0
 
 
-LEVELS = 13
+LEVELS = 20
+BASE_M = 40.0
 
 
 def _level_cells(df: DataFrame, base_m: float) -> DataFrame:
@@ -67,14 +66,8 @@ def _neighbours(df: DataFrame) -> DataFrame:
                     (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
 
 
-def nearest(query: DataFrame, reference: DataFrame, n: int = 2, base_m: float = 5_000.0) -> DataFrame:
-    """For each query point, the reference points with average rank <= ``n`` by distance.
-
-    ``query`` has columns (org_code, latitude, longitude); ``reference`` has
-    (known_code, latitude, longitude); rows with null coordinates take no part.
-    Returns org_code, known_code, distance_m, rank (average ranks for ties,
-    so ties may keep more than ``n`` rows).
-    """
+def candidate_pairs(query: DataFrame, reference: DataFrame, n: int, base_m: float = BASE_M) -> DataFrame:
+    """Pairs that include each query point's ``n`` nearest, with a distance ``_bound`` that those do not exceed."""
     if 2.2 * WGS84_A > base_m * 2 ** (LEVELS - 1):
         raise ValueError("base_m too small for the number of levels")
     q = _with_xyz(query.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -93,12 +86,29 @@ def nearest(query: DataFrame, reference: DataFrame, n: int = 2, base_m: float =
                    .filter(F.col("_k") >= n)
                    .groupBy("org_code").agg(F.min("_level").alias("_first")))
     chosen = (q.select("org_code").join(first_level, "org_code", "left")
-              .select("org_code", F.least(F.coalesce(F.col("_first") + 3, F.lit(top)), F.lit(top)).alias("_level")))
-    probe = _neighbours(q_cells.join(chosen, ["org_code", "_level"]))
-    pairs = (probe.join(ref_cells, keys)
-             .withColumn("distance_m", geodesic_m("_qlat", "_qlon", "_rlat", "_rlon"))
-             .filter((F.col("_level") == top) | (F.col("distance_m") < F.lit(base_m) * F.pow(F.lit(2.0), F.col("_level"))))
-             .select("org_code", "known_code", "distance_m"))
+              .select("org_code", F.coalesce("_first", F.lit(top)).alias("_level")))
+
+    def pairs_at(levels: DataFrame) -> DataFrame:
+        return (_neighbours(q_cells.join(levels, ["org_code", "_level"])).join(ref_cells, keys)
+                .withColumn("distance_m", geodesic_m("_qlat", "_qlon", "_rlat", "_rlon")))
+
+    closest = F.row_number().over(Window.partitionBy("org_code").orderBy("distance_m"))
+    bound = (pairs_at(chosen).select("org_code", "distance_m", closest.alias("_r")).filter(F.col("_r") <= n)
+             .groupBy("org_code").agg(F.max("distance_m").alias("_bound")))
+    level = F.when(F.col("_bound") < base_m, 0).otherwise(F.floor(F.log2(F.col("_bound") / base_m)) + 1)
+    return (pairs_at(bound.withColumn("_level", F.least(level, F.lit(top)).cast("int")))
+            .select("org_code", "known_code", "distance_m", "_bound"))
+
+
+def nearest(query: DataFrame, reference: DataFrame, n: int = 2, base_m: float = BASE_M) -> DataFrame:
+    """For each query point, the reference points with average rank <= ``n`` by distance.
+
+    ``query`` has columns (org_code, latitude, longitude); ``reference`` has
+    (known_code, latitude, longitude); rows with null coordinates take no part.
+    Returns org_code, known_code, distance_m, rank (average ranks for ties,
+    so ties may keep more than ``n`` rows).
+    """
+    pairs = candidate_pairs(query, reference, n, base_m).filter(F.col("distance_m") <= F.col("_bound"))
     return (pairs.withColumn("rank", average_rank("distance_m", ["org_code"]))
             .filter(F.col("rank") <= n)
             .select("org_code", "known_code", "distance_m", "rank"))

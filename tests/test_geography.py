@@ -1,3 +1,4 @@
+import numpy as np
 import math
 
 import pandas as pd
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.geodesy import vincenty_inverse
 from panelkit.operators import geography as geo
-from panelkit.operators.nearest import nearest
+from panelkit.operators.nearest import candidate_pairs, nearest
 from panelkit.plans import geography
 from tests.helpers import check_against_sql
 
@@ -119,3 +120,11 @@ def test_catchment_allocation_runs_with_imputed_providers(spark, data_root):
     assert out.columns == ["metric", "year", "quarter", "month", "frequency", "org", "numerator", "denominator",
                            "value"]
     assert out.filter(F.col("org").startswith("Q")).count() > 0
+
+
+def test_dense_points_form_few_pairs(spark):
+    rnd = np.random.default_rng(4)
+    spots = lambda name: [(f"{name}{i}", float(a), float(b)) for i, (a, b) in enumerate(zip(rnd.uniform(51.45, 51.55, 1000), rnd.uniform(-0.2, 0.0, 1000)))]
+    query = spark.createDataFrame(spots("q"), "org_code string, latitude double, longitude double")
+    known = spark.createDataFrame(spots("k"), "known_code string, latitude double, longitude double")
+    assert 2000 <= candidate_pairs(query, known, 2).count() < 60_000
