@@ -159,7 +159,7 @@ def test_knn_impute_matches_brute_force(spark):
     frame = spark.createDataFrame(rows, schema)
     folds = spark.createDataFrame([(r[0], r[1], i % 3) for i, r in enumerate(rows[:30])], "org string, year int, fold int")
     donors = frame.join(folds, ["org", "year"])
-    out = knn.knn_impute_long(frame, donors, names, k=5).collect()
+    out = knn.knn_impute_long(frame, donors, names, k=5, block_rows=7).collect()
     got = {(r.fold, r.org, r.metric): r for r in out}
     assert len(out) == 3 * n * p
     for f in range(3):
