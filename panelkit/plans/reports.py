@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.recode import coarsen_age_bands
-from panelkit.plans.common import DEFAULT_TARGET_SQL, configured_metrics, default_target, status_norm
+from panelkit.plans.common import configured_metrics, status_norm
 from panelkit.session import shared_dir
 from panelkit.sources.tables import METRIC_COLUMNS, metric_values, read_table
 
@@ -106,7 +106,7 @@ def level_or_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numerator_remainder_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The target's numerator and remainder (denominator - numerator) as two extra annual metrics."""
-    target = target or default_target(spark, tables_dir)
+    target = target or best_counted_metrics(spark, tables_dir)[0]
     rows = metric_values(spark, tables_dir).filter((F.col("frequency") == "annual") & (F.col("metric") == target))
     return rows.select(
         F.explode(F.array(
@@ -116,18 +116,20 @@ def numerator_remainder_rows(spark: SparkSession, tables_dir: str, target: str |
         "year", "org").select("_r.metric", "year", "org", "_r.value")
 
 
-def default_lagged_metric(spark: SparkSession, tables_dir: str) -> str | None:
-    """Smallest-named configured 'include' metric: the default partner of the lagged correlation."""
-    row = (read_table(spark, tables_dir, "metric_config").filter(status_norm() == "include")
-           .agg(F.min("metric").alias("m")).first())
-    return row["m"] if row else None
+def best_counted_metrics(spark: SparkSession, tables_dir: str) -> list[str | None]:
+    """The two configured metrics with the most annual regional numerators: defaults of the jobs that need such rows."""
+    counted = _regional_annual(spark, tables_dir).filter(F.col("numerator").isNotNull()).groupBy("metric").agg(F.count("*").alias("n"))
+    rows = (configured_metrics(read_table(spark, tables_dir, "metric_config")).join(counted, "metric", "left")
+            .orderBy(F.desc(F.coalesce("n", F.lit(0))), "metric").select("metric").limit(2).collect())
+    return [*(r["metric"] for r in rows), None, None][:2]
 
 
 def lagged_correlation(spark: SparkSession, tables_dir: str, metric_a: str | None = None,
                        metric_b: str | None = None) -> DataFrame:
     """Pearson correlation of metric a's numerator with metric b's numerator one year earlier."""
-    metric_a = metric_a or default_target(spark, tables_dir)
-    metric_b = metric_b or default_lagged_metric(spark, tables_dir)
+    if not metric_a or not metric_b:
+        first, second = best_counted_metrics(spark, tables_dir)
+        metric_a, metric_b = metric_a or first, metric_b or second
     rows = _regional_annual(spark, tables_dir)
     a = rows.filter(F.col("metric") == metric_a).select("org", "year", F.col("numerator").alias("x"))
     b = rows.filter(F.col("metric") == metric_b).select("org", (F.col("year") + 1).alias("year"),
@@ -292,9 +294,15 @@ SELECT metric, count(*) FILTER (WHERE value < 0) AS n_negative,
 FROM metric_values GROUP BY metric
 """
 
+BEST_COUNTED_METRICS_SQL = """
+SELECT c.metric, row_number() OVER (ORDER BY count(v.numerator) DESC, c.metric) AS place
+FROM metric_config c LEFT JOIN (SELECT DISTINCT * FROM metric_values WHERE frequency = 'annual' AND org LIKE 'Q%') v USING (metric)
+WHERE lower(trim(c.status)) IN ('include', 'modelled') GROUP BY 1
+"""
+
 NUMERATOR_REMAINDER_ROWS_SQL = f"""
 WITH r AS (SELECT DISTINCT metric, year, quarter, month, frequency, org, org_name, numerator, denominator, value
-           FROM metric_values WHERE frequency = 'annual' AND metric = ({DEFAULT_TARGET_SQL}))
+           FROM metric_values WHERE frequency = 'annual' AND metric = (SELECT metric FROM ({BEST_COUNTED_METRICS_SQL}) WHERE place = 1))
 SELECT metric || ' numerator' AS metric, year, org, numerator AS value FROM r
 UNION ALL SELECT metric || ' remainder', year, org, denominator - numerator FROM r
 """
@@ -302,8 +310,9 @@ UNION ALL SELECT metric || ' remainder', year, org, denominator - numerator FROM
 LAGGED_CORRELATION_SQL = f"""
 WITH r AS (SELECT DISTINCT metric, year, quarter, month, frequency, org, org_name, numerator, denominator, value
            FROM metric_values WHERE frequency = 'annual' AND org LIKE 'Q%'),
-ma AS ({DEFAULT_TARGET_SQL}),
-mb AS (SELECT min(metric) AS metric FROM metric_config WHERE lower(trim(status)) = 'include'),
+best AS ({BEST_COUNTED_METRICS_SQL}),
+ma AS (SELECT metric FROM best WHERE place = 1),
+mb AS (SELECT metric FROM best WHERE place = 2),
 p AS (SELECT a.numerator AS x, b.numerator AS y
       FROM r a JOIN r b ON a.org = b.org AND a.year = b.year + 1
       WHERE a.metric = (SELECT metric FROM ma) AND b.metric = (SELECT metric FROM mb)

@@ -62,3 +62,10 @@ def test_validation_stops_on_unknown_metrics(spark, data_root):
         reports.validate_metric_table(spark, f"{data_root}/sf0.01", out)
     # the fault table is written before the run stops
     assert spark.read.parquet(out).filter(F.col("kind") == "unknown_metric").count() >= 1
+
+
+def test_counted_metrics_have_data(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    assert reports.numerator_remainder_rows(spark, tables).count() > 0
+    row = reports.lagged_correlation(spark, tables).first()
+    assert row["n"] > 0 and row["metric_a"] != row["metric_b"] and -1 <= row["r"] <= 1
