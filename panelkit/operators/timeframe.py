@@ -13,7 +13,7 @@ aggregated frame, so raw rows are shuffled a single time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import fin_quarter, fin_year, mean_or_null, ratio, sum_or_zero
@@ -100,6 +100,17 @@ def quarterly_to_annual(quarterly: DataFrame, how: str = "sum", year_type: str =
                       "numerator", "denominator", "value")
 
 
+def all_periods(monthly: DataFrame, how: str = "sum", year_type: str = "calendar", k: float = 1.0) -> DataFrame:
+    """Monthly rows stacked with their complete financial quarters and years.
+
+    ``quarter`` and ``month`` are null where a frequency has none.
+    """
+    months = monthly.select("metric", "year", F.lit(None).cast("int").alias("quarter"), "month", F.lit("monthly").alias("frequency"), "org",
+                            "numerator", "denominator", ratio("numerator", "denominator", k).alias("value"))
+    return (months.unionByName(monthly_to_quarterly(monthly, how, k), allowMissingColumns=True)
+            .unionByName(monthly_to_annual(monthly, how, year_type, k), allowMissingColumns=True))
+
+
 def full_year_gate(metrics: DataFrame, target: str) -> DataFrame:
     """Rows of all metrics in the years where ``target`` has a full year.
 
@@ -129,46 +140,3 @@ def nearest_month_snapshot(monthly: DataFrame, target_month: int = 7) -> DataFra
             .filter(F.col("_d") == F.col("_best"))
             .select("metric", "year", "org", F.lit(target_month).cast("int").alias("month"),
                     F.col("month").alias("source_month"), "numerator", "denominator", "value"))
-
-
-def _annual_means(rows: DataFrame, year: Column, sub_period: str, n_expected: int) -> DataFrame:
-    """Mean numerator, denominator and value per (metric, year, org) over complete years."""
-    grouped = (rows.withColumn("year", year).groupBy("metric", "year", "org")
-               .agg(F.count_distinct(sub_period).alias("_n"), mean_or_null("numerator").alias("numerator"),
-                    mean_or_null("denominator").alias("denominator"), mean_or_null("value").alias("_mean_value")))
-    any_complete = F.max((F.col("_n") == n_expected).cast("int")).over(Window.partitionBy("metric", "year"))
-    return grouped.withColumn("_complete", any_complete).filter(F.col("_complete") == 1).drop("_n", "_complete")
-
-
-def annualised(metrics: DataFrame, scales: DataFrame) -> DataFrame:
-    """Annual rows for every (metric, org) series, rolled up where none are published.
-
-    A (metric, org) with published annual rows keeps them.  Otherwise its
-    monthly rows give financial-year means over years that some org has
-    complete, and failing those its quarterly rows (quarter 4 counted to the
-    next year) do.  Rolled values are ``numerator / denominator * k`` with the
-    metric's scale from ``scales`` (metric, k), or the mean of the published
-    values for metrics that publish values only.  Output has the metric-table
-    columns with frequency 'annual'.
-    """
-    rows = metrics.dropDuplicates().select("metric", "year", "quarter", "month", "frequency", "org",
-                                           "numerator", "denominator", "value")
-    published = rows.filter(F.col("frequency") == "annual").select(
-        "metric", "year", "org", "numerator", "denominator", "value")
-    monthly = _annual_means(rows.filter(F.col("frequency") == "monthly"), fin_year("year", "month"), "month", 12)
-    quarterly = _annual_means(rows.filter(F.col("frequency") == "quarterly"),
-                              F.when(F.col("quarter") == 4, F.col("year") + 1).otherwise(F.col("year")).cast("int"),
-                              "quarter", 4)
-
-    def series(df: DataFrame) -> DataFrame:
-        return df.select("metric", "org").distinct()
-
-    monthly = monthly.join(series(published), ["metric", "org"], "left_anti")
-    quarterly = quarterly.join(series(published).unionByName(series(monthly)), ["metric", "org"], "left_anti")
-    rolled = (monthly.unionByName(quarterly).join(F.broadcast(scales), "metric", "left")
-              .withColumn("value", F.coalesce(ratio("numerator", "denominator") * F.col("k"), F.col("_mean_value")))
-              .select("metric", "year", "org", "numerator", "denominator", "value"))
-    return (published.unionByName(rolled)
-            .select("metric", "year", F.lit(None).cast("int").alias("quarter"), F.lit(None).cast("int").alias("month"),
-                    F.lit("annual").alias("frequency"), "org", F.lit(None).cast("string").alias("org_name"),
-                    "numerator", "denominator", "value"))

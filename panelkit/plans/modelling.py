@@ -40,9 +40,17 @@ def panel_long(metrics: DataFrame, config: DataFrame, orgs: DataFrame, target: s
         missing = [r.metric for r in unknown_metrics(metrics, config).limit(20).collect()]
         if missing:
             raise UnknownMetricError(f"metrics missing from the configuration: {missing}")
+    return target_panel(regional_values(metrics, config), orgs, target)
+
+
+def regional_values(metrics: DataFrame, config: DataFrame) -> DataFrame:
+    """Annual values (see ``annual_values``) of the configured metrics of regional bodies."""
     keep = configured_metrics(config).select("metric")
-    rows = metrics.dropDuplicates().filter(F.col("org").startswith("Q")).join(keep, "metric", "left_semi")
-    values = annual_values(rows)
+    return annual_values(metrics.dropDuplicates().filter(F.col("org").startswith("Q")).join(keep, "metric", "left_semi"))
+
+
+def target_panel(values: DataFrame, orgs: DataFrame, target: str) -> DataFrame:
+    """Annual values in the years in which the target has one, with each body's higher region."""
     years = values.filter((F.col("metric") == target) & F.col("value").isNotNull()).select("year").distinct()
     return (values.join(F.broadcast(years), "year", "left_semi").join(orgrec.higher_region(orgs), "org", "left")
             .select("org", "year", "nhs_region", "metric", "value", (F.col("year") >= 2020).alias("pandemic")))
@@ -54,20 +62,24 @@ def annual_values(rows: DataFrame) -> DataFrame:
     Published annual rows count as they are.  A metric without any is averaged
     from its monthly rows, or else its quarterly ones, weighted by denominator,
     for the years that some org has complete; quarter 4 counts to the next year.
+    ``successes`` and ``trials`` sum the numerators and denominators of the same
+    rows, where both are given.
     """
     finest = F.when(F.col("frequency") == "annual", 0).when(F.col("frequency") == "monthly", 1).when(F.col("frequency") == "quarterly", 2)
     rows = rows.withColumn("_f", finest)
     used = rows.groupBy("metric").agg(F.min("_f").alias("_f"))
     weight = F.when(F.col("value").isNotNull(), F.when(F.col("_f") == 0, 0.0).otherwise(F.coalesce("denominator", F.lit(0.0))))
     year = F.col("year") + F.when((F.col("_f") == 2) & (F.col("quarter") == 4), 1).otherwise(0)
+    both = F.col("numerator").isNotNull() & F.col("denominator").isNotNull()
     per_org = (rows.join(used, ["metric", "_f"]).withColumn("year", year.cast("int")).withColumn("_w", weight)
                .groupBy("metric", "_f", "org", "year")
                .agg(F.count_distinct(F.when(F.col("_f") == 1, F.col("month")).otherwise(F.col("quarter"))).alias("_n"),
-                    F.sum(F.col("value") * F.col("_w")).alias("_vw"), F.sum("_w").alias("_w"), F.avg("value").alias("_v")))
+                    F.sum(F.col("value") * F.col("_w")).alias("_vw"), F.sum("_w").alias("_w"), F.avg("value").alias("_v"),
+                    F.sum(F.when(both, F.col("numerator"))).alias("successes"), F.sum(F.when(both, F.col("denominator"))).alias("trials")))
     needed = F.when(F.col("_f") == 1, 12).when(F.col("_f") == 2, 4).otherwise(0)
     complete = F.max(F.col("_n") >= needed).over(Window.partitionBy("metric", "year"))
     return (per_org.withColumn("_complete", complete).filter("_complete")
-            .select("metric", "org", "year", F.coalesce(ratio("_vw", "_w"), F.col("_v")).alias("value")))
+            .select("metric", "org", "year", F.coalesce(ratio("_vw", "_w"), F.col("_v")).alias("value"), "successes", "trials"))
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -329,10 +341,14 @@ def weighted_standardize(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def grid_for(metrics: DataFrame, target: str, predict_year: int | None, target_type: str) -> DataFrame:
-    """Training lengths, predictor lags and target lags that fit the years available."""
+    """Training lengths, predictor lags and target lags that fit the target's annual rows."""
+    return grid_over(target_rows(metrics, target).filter(F.col("value").isNotNull()), predict_year, target_type)
+
+
+def grid_over(rows: DataFrame, predict_year: int | None, target_type: str) -> DataFrame:
+    """Training lengths, predictor lags and target lags that fit the years of ``rows``."""
     if target_type not in ("proportion", "difference from previous"):
         raise ValueError("target_type must be 'proportion' or 'difference from previous'")
-    rows = target_rows(metrics, target).filter(F.col("value").isNotNull())
     hi = F.max("year") if predict_year is None else F.least(F.max("year"), F.lit(predict_year))
     bounds = rows.agg(F.min("year").alias("lo"), hi.alias("hi"))
     span = F.col("hi") - F.col("lo") - (1 if target_type == "difference from previous" else 0)

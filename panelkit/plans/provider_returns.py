@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import ratio
+from panelkit.operators import timeframe
 from panelkit.session import shared_dir
 from panelkit.sources import org_records as orgrec
 from panelkit.sources.provider_returns import clean_returns
@@ -104,6 +105,21 @@ def ambulance_response_minutes(spark: SparkSession, tables_dir: str) -> DataFram
             .select("metric", "year", "month", "frequency", "org", "numerator", "denominator", "value"))
 
 
+CATEGORY_1_RESPONSE = "Mean ambulance response time - minutes (Category 1)"
+
+
+def ambulance_response_all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean response time to category 1 incidents per provider: monthly, quarterly and annual.
+
+    The numerator is the total time in minutes, the denominator the number of incidents.
+    """
+    total = lambda measure: F.sum(F.when(F.col("measure") == measure, F.col("value")))
+    monthly = (cleaned_returns(spark, tables_dir).filter(F.col("dataset") == "ambulance_response")
+               .groupBy("year", "month", F.col("provider").alias("org")).agg((total("A24") / 60).alias("numerator"), total("A8").alias("denominator"))
+               .filter("numerator is not null and denominator is not null").withColumn("metric", F.lit(CATEGORY_1_RESPONSE)))
+    return timeframe.all_periods(monthly)
+
+
 # SQL steps that clean the raw returns into the view `clean` (shared by the statements below).
 CLEAN_CTE = r"""
 d AS (SELECT DISTINCT * FROM provider_returns),
@@ -158,6 +174,20 @@ SELECT 'Proportion of attendances seen within 4 hours' AS metric, year, month, '
 FROM a WHERE denominator IS NOT NULL AND denominator <> 0
 """
 
+AMBULANCE_RESPONSE_ALL_PERIODS_SQL = f"""
+WITH {CLEAN_CTE},
+m AS (SELECT provider AS org, year, month, sum(value) FILTER (WHERE measure = 'A24') / 60 AS n, sum(value) FILTER (WHERE measure = 'A8') AS d
+      FROM clean WHERE dataset = 'ambulance_response' GROUP BY ALL HAVING n IS NOT NULL AND d IS NOT NULL),
+f AS (SELECT *, CASE WHEN month <= 3 THEN year - 1 ELSE year END AS fy, (month + 8) % 12 // 3 + 1 AS q FROM m),
+quarters AS (SELECT org, fy AS year, q AS quarter, sum(n) AS n, sum(d) AS d, count(DISTINCT month) AS c FROM f GROUP BY org, fy, q
+             QUALIFY max(c) OVER (PARTITION BY fy, q) = 3),
+years AS (SELECT org, year, sum(n) AS n, sum(d) AS d, count(DISTINCT month) AS c FROM m GROUP BY org, year QUALIFY max(c) OVER (PARTITION BY year) = 12),
+rows AS (SELECT year, NULL AS quarter, month, 'monthly' AS frequency, org, n, d FROM m
+         UNION ALL SELECT year, quarter, NULL, 'quarterly', org, n, d FROM quarters
+         UNION ALL SELECT year, NULL, NULL, 'annual', org, n, d FROM years)
+SELECT '{CATEGORY_1_RESPONSE}' AS metric, year, quarter, month, frequency, org, n AS numerator, d AS denominator, n / nullif(d, 0) AS value FROM rows
+"""
+
 DELAYED_DISCHARGE_MONTHLY_SQL = f"""
 WITH {CLEAN_CTE},
 daily AS (SELECT provider, year, month, day,

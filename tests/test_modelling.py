@@ -42,9 +42,12 @@ def test_annual_values_of_monthly_and_quarterly_series(spark):
     rows += [("q", "quarterly", 2019, 4, None, "QA", 8.0, 0.0)] + [("q", "quarterly", 2020, i, None, "QA", 4.0, 0.0) for i in (1, 2, 3)]
     rows += [("a", "annual", 2020, None, None, "QA", 7.0, 2.0), ("a", "monthly", 2020, None, 1, "QA", 1.0, 2.0)]
     df = spark.createDataFrame(rows, "metric string, frequency string, year int, quarter int, month int, org string, value double, denominator double")
+    df = df.withColumn("numerator", F.col("value") * F.col("denominator"))
     found = {(r["metric"], r["org"], r["year"]): r["value"] for r in modelling.annual_values(df).collect()}
     # 2021 is incomplete; quarter 4 of 2019 belongs to 2020
     assert found == {("m", "QA", 2020): 2.5, ("m", "QB", 2020): 5.0, ("q", "QA", 2020): 5.0, ("a", "QA", 2020): 7.0}
+    sums = {(r["metric"], r["org"], r["year"]): (r["successes"], r["trials"]) for r in modelling.annual_values(df).collect()}
+    assert sums[("m", "QA", 2020)] == (60.0, 24.0) and sums[("m", "QB", 2020)] == (None, None) and sums[("a", "QA", 2020)] == (14.0, 2.0)
 
 
 def test_scaling_without_weights(spark):

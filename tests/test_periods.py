@@ -21,31 +21,3 @@ CASES = [
 def test_period_jobs_match_sql(spark, data_root, job, sql, which):
     tables = f"{data_root}/{which}"
     check_against_sql(job(spark, tables), tables, sql)
-
-
-def test_annualised_prefers_published_then_monthly_then_quarterly(spark):
-    from panelkit.operators.timeframe import annualised
-
-    schema = ("metric string, year int, quarter int, month int, frequency string, org string, org_name string, "
-              "numerator double, denominator double, value double")
-    rows = [("a", 2020, None, None, "annual", "Q1", None, 1.0, 2.0, 50.0)]
-    # a monthly series of the same metric and org is ignored: the published annual row wins
-    rows += [("a", 2020, None, m, "monthly", "Q1", None, 9.0, 9.0, 100.0) for m in range(4, 13)]
-    # financial year 2020: April 2020 to March 2021, complete for Q2, eleven months for Q3
-    rows += [("b", 2020 if m >= 4 else 2021, None, m, "monthly", "Q2", None, float(m), 10.0, m * 10.0)
-             for m in range(1, 13)]
-    rows += [("b", 2020 if m >= 4 else 2021, None, m, "monthly", "Q3", None, 1.0, 4.0, 25.0)
-             for m in range(1, 12)]
-    # quarterly only: quarter 4 of 2019 counts to 2020
-    rows += [("c", 2019 if q == 4 else 2020, q, None, "quarterly", "Q4", None, None, None, float(q)) for q in (1, 2, 3, 4)]
-    rows += [("c", 2021, 1, None, "quarterly", "Q4", None, None, None, 7.0)]
-    metrics = spark.createDataFrame(rows, schema)
-    scales = spark.createDataFrame([("a", 100.0), ("b", 100.0)], "metric string, k double")
-    got = {(r.metric, r.year, r.org): r for r in annualised(metrics, scales).collect()}
-    assert set(got) == {("a", 2020, "Q1"), ("b", 2020, "Q2"), ("b", 2020, "Q3"), ("c", 2020, "Q4")}
-    assert got[("a", 2020, "Q1")].value == 50.0
-    b2 = got[("b", 2020, "Q2")]
-    assert b2.numerator == 6.5 and b2.denominator == 10.0 and b2.value == 65.0
-    assert got[("b", 2020, "Q3")].value == 25.0  # kept: Q2 has the year complete
-    c = got[("c", 2020, "Q4")]
-    assert c.numerator is None and c.value == 2.5 and c.frequency == "annual"
