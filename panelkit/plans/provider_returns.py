@@ -208,6 +208,6 @@ def provider_returns_latest_stream(spark: SparkSession, tables_dir: str) -> Data
     """
     source = f"{tables_dir.rstrip('/')}/provider_returns.parquet"
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    out_dir = shared_dir(spark, "panelkit", "provider_returns_stream", key)
+    out_dir = shared_dir(spark, "panelkit", "latest_returns", key)
     schema = spark.read.parquet(source).schema
     return run_latest_returns_stream(spark, source, out_dir, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans import appointments, provider_returns, workbooks
 from panelkit.sources.provider_returns import parse_period, parse_value, provider_code
-from panelkit.streaming.provider_returns import run_latest_returns_stream
+from panelkit.streaming.provider_returns import latest_table, run_latest_returns_stream, upsert_batch
 from tests.helpers import assert_same_rows, check_against_sql
 
 SQL_CASES = [
@@ -62,6 +62,10 @@ def test_stream_equals_batch_in_any_order_and_after_restart(spark, data_root):
     assert_same_rows(result, batch.toPandas())
     again = run_latest_returns_stream(spark, os.path.join(src, "*"), out, schema)
     assert again.count() == result.count()
+    # a batch replayed after a stop adds nothing, and neither do the same rows in a new batch
+    for batch_id in (0, 99):
+        upsert_batch(raw, batch_id, out)
+        assert latest_table(spark, out).count() == batch.count()
 
 
 def test_incremental_refresh_resumes_without_duplicates(spark, data_root):
