@@ -29,8 +29,8 @@ def regional_rollup(spark: SparkSession, tables_dir: str, monthly: DataFrame, ho
     ``monthly``: metric, year, month, org (provider), numerator, denominator.
     ``how`` rolls months into quarters and years ('sum' for counts, 'mean'
     for daily averages); values are ``numerator / denominator * k``.
-    Provider-months without catchment proportions land in one row per period
-    with a null org and zero counts, so no activity is silently dropped.
+    Provider-months without catchment proportions become one row per period
+    with a null org and zero counts: their activity is in no body's figures.
     """
     # the provider series (providers x months) and its regional form (bodies x
     # months) are small aggregates, each used several times below: keep them in
