@@ -9,6 +9,10 @@ one text with a common anchor form a run; only hashes of runs are shuffled:
 * runs that are equal as a whole consist of repeated windows;
 * the other runs of an anchor are fetched as bytes, and their suffixes are sorted.
 
+The runs of one anchor are sorted in one task. Where a passage is so common that they would not fit, they are cut into
+runs of a single window: those are either equal as a whole or have nothing in common, so that hashes decide, and they
+spread over all tasks.
+
 The sort is deep-shallow: a multikey quicksort, eight bytes at a time, orders suffixes to a shallow depth; groups that
 are still tied have long common prefixes and are ordered by a blind trie, which compares a suffix in full only once.
 """
@@ -24,14 +28,14 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.hashing import mixed, powers_for
 from panelkit.llm.text import read_table
-from panelkit.session import checkpoint_table
+from panelkit.session import checkpoint_table, sized_broadcast
 
 LENGTH = 400
 # Length of an anchor as a share of the strings'.
 ANCHOR_SHARE = 0.5
 # Depth in bytes at which the quicksort hands over to blind tries.
 SHALLOW = 32
-# Bytes of runs sorted together.
+# Bytes of runs sorted together; anchors with more are crowded.
 BATCH_BYTES = 4 << 20
 RUN_SCHEMA = "text_key long, first int, last int, anchor long, content long, known boolean"
 
@@ -241,6 +245,46 @@ def _sorted_spans(runs: DataFrame, length: int) -> DataFrame:
     return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "text_key long, start long, end long")
 
 
+def _crowded_anchors(runs: DataFrame, length: int) -> DataFrame:
+    """Anchors with too many bytes of runs for one task."""
+    size = F.sum(F.col("last") - F.col("first") + length)
+    return runs.filter("not known").groupBy("anchor").agg(size.alias("size")).filter(F.col("size") > BATCH_BYTES).select("anchor")
+
+
+def _runs_by_text(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+
+
+def _window_hashes(texts: DataFrame, length: int) -> DataFrame:
+    """Every window of the given runs with the hashes of its two halves: 128 bits, since there are far more windows than runs."""
+    half = length // 2
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            for key, text, runs in zip(batch.column("text_key").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("runs")):
+                if key == last:
+                    continue
+                raw, last = np.frombuffer(text.as_py(), np.uint8), key
+                up, down = powers_for(len(raw))
+                sums = np.concatenate([[np.uint64(0)], np.cumsum((raw + np.uint64(1)) * up[: len(raw)], dtype=np.uint64)])
+                # equal texts read by different tasks have the same runs
+                start = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs.as_py()]))
+                left, right = (mixed((sums[end] - sums[begin]) * down[begin]).view(np.int64)
+                               for begin, end in ((start, start + half), (start + half, start + length)))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(start), key), start, left, right)],
+                                                 names=["text_key", "start", "left", "right"])
+
+    return texts.mapInArrow(convert, "text_key long, start long, left long, right long")
+
+
+def _crowded_spans(spark: SparkSession, docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of runs with crowded anchors. They are counted before they meet, so that no task gets all equal ones."""
+    windows = checkpoint_table(_window_hashes(docs.join(_runs_by_text(runs), "text_key"), length), spark, "repeat-windows")
+    repeated = windows.groupBy("left", "right").count().filter("count > 1").select("left", "right")
+    return windows.join(repeated, ["left", "right"]).select("text_key", "start", (F.col("start") + length).alias("end"))
+
+
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     """A text without the given spans, the number of bytes removed and that of maximal removed runs."""
     kept, place, removed, runs = [], 0, 0, 0
@@ -267,11 +311,16 @@ def remove_repeats(spark: SparkSession, df: DataFrame, length: int = LENGTH, id_
     own = [c for c in df.columns if c == text_col or c not in added]
     docs = df.select(*[F.col(c).alias(f"own_{i}") for i, c in enumerate(own) if c != text_col], F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    marks = checkpoint_table(_marked_runs(_text_runs(docs, length)), spark, "repeats")
-    wanted = marks.filter("sort").groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    sorted_spans = _sorted_spans(_run_bytes(docs.join(wanted, "text_key"), length), length)
+    runs = checkpoint_table(_text_runs(docs, length), spark, "repeat-runs")
+    crowded = checkpoint_table(_crowded_anchors(runs, length), spark, "repeat-anchors")
+    any_crowded, crowded = not crowded.isEmpty(), sized_broadcast(crowded)
+    marks = checkpoint_table(_marked_runs(runs.join(crowded, "anchor", "left_anti").select(*runs.columns) if any_crowded else runs), spark, "repeats")
+    sorted_spans = _sorted_spans(_run_bytes(docs.join(_runs_by_text(marks.filter("sort")), "text_key"), length), length)
     spans = (marks.filter("whole").select("text_key", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end"))
-             .union(sorted_spans).groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .union(sorted_spans))
+    if any_crowded:
+        spans = spans.union(_crowded_spans(spark, docs, runs.join(crowded, "anchor", "left_semi"), length))
+    spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     # every string of a text that occurs twice as a whole is repeated
     copied = docs.filter(F.octet_length("text") >= length).groupBy("text_key").count().filter("count > 1").select("text_key", F.lit(True).alias("copied"))
     found = spans.join(copied, "text_key", "full")

@@ -40,6 +40,27 @@ def test_equals_brute_force(spark, docs_of, length):
         assert row["text"] == (texts[i] or "") and row["score"] == "x"
 
 
+def test_a_passage_of_many_texts_is_not_sorted_in_one_task(spark, docs_of, monkeypatch):
+    # made-up texts: a passage shorter than the strings, one longer, and pairs that agree around the short one
+    rnd = random.Random(1)
+    word = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    short, long = word(30), word(70)
+    texts = [word(60) + rnd.choice([short, long]) + word(60) for _ in range(300)]
+    texts += [word(20) + text[50:100] + word(20) for text in texts[:40]] + texts[:3]
+    sizes, sort = [], repeats._sorted_spans
+
+    def watched(runs, length):
+        sizes.extend(r["n"] for r in runs.groupBy("anchor").agg(F.sum(F.length("run")).alias("n")).collect())
+        return sort(runs, length)
+
+    monkeypatch.setattr(repeats, "_sorted_spans", watched)
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 2000)
+    found = {r["doc_id"]: r for r in repeats.remove_repeats(spark, docs_of(texts), 40).collect()}
+    assert max(sizes, default=0) <= 2000
+    for i, expected in enumerate(brute_force(texts, 40)):
+        assert (found[i]["n_bytes"], found[i]["n_removed"], found[i]["n_spans"], bytes(found[i]["kept"])) == expected
+
+
 def test_empty_table(spark, docs_of):
     assert repeats.remove_repeats(spark, docs_of(["a"]).limit(0)).count() == 0
 
