@@ -5,8 +5,8 @@ Burrows-Wheeler transform of its word ids. An n-gram is an interval of the index
 the words that precede it, and the interval of the same n-gram without its last word contains it, which gives the
 extensions to the right. All intervals of one length are extended at once.
 
-Counts are summed over the shards. Pairs are counted first, by 64-bit hashes; only phrases made of frequent pairs can be
-frequent, so longer ones are spelt out and counted where all their pairs are. Hashes only select: counts are of phrases.
+Counts are summed over the shards. Pairs are counted first, by 64-bit hashes. Only phrases made of frequent pairs can be
+frequent, so these alone are spelt out and counted. Hashes only select phrases; the counts are those of the phrases.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,12 +32,15 @@ MARKS = b".,;:!?\n\v\f\r"
 TO_BOUNDARY = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
 # A byte that no UTF-8 text contains stands for a boundary between pieces.
 BOUNDARY = b"\xff"
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
+# Bits of the filter for frequent pairs (as a power of two: 16 MB), and rows sent on at a time.
+FILTER_BITS = 27
+OUTPUT_ROWS = 1 << 16
 MAX_WORDS = 4
 MIN_COUNT = 30
 TOP = 2000
 SCORE_SCALE = 2_000_000
-INDEX_SCHEMA = "shard long, language string, words array<string>, counts array<int>, bwt binary"
+INDEX_SCHEMA = "language string, words array<string>, counts array<int>, bwt binary"
 
 
 def split_words(text: str) -> list[bytes]:
@@ -86,20 +89,18 @@ def index_shards(docs: DataFrame, language_col: str = "lang", text_col: str = "t
                  depth: int = MAX_WORDS) -> DataFrame:
     """One index per shard of about ``shard_words`` words of one language; the empty word stands for boundaries."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, number = defaultdict(list), 0, TaskContext.get().partitionId() << 33
+        waiting, size = defaultdict(list), 0
 
         def flushed() -> Iterator[pa.RecordBatch]:
-            nonlocal number
             for language, parts in waiting.items():
                 coded = pa.concat_arrays(parts).dictionary_encode()
                 ids = coded.indices.to_numpy()
                 words = pc.if_else(pc.equal(coded.dictionary, BOUNDARY), b"", coded.dictionary).cast(pa.string())
                 yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array([number], pa.int64()), "language": pa.array([language], pa.string()),
+                    "language": pa.array([language], pa.string()),
                     "words": pa.ListArray.from_arrays([0, len(words)], words),
                     "counts": pa.ListArray.from_arrays([0, len(words)], pa.array(np.bincount(ids), pa.int32())),
                     "bwt": pa.array([word_index(ids, depth).astype("<i4").tobytes()], pa.binary())})
-                number += 1
             waiting.clear()
 
         for batch in batches:
@@ -115,49 +116,65 @@ def index_shards(docs: DataFrame, language_col: str = "lang", text_col: str = "t
     return docs.select(F.coalesce(F.col(language_col), F.lit("und")), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(build, INDEX_SCHEMA)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of every shard: hash of language and words, place of the interval, and count."""
+def _pairs(language: str, names: pa.Array, found: Intervals) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of language and words for every interval of pairs, and whether the pair lies within one piece of text."""
+    seed, boundary = xxhash.xxh3_64_intdigest(language), pc.index(names, "").as_py()
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in names.to_pylist()), np.uint64, len(names))
+    left, right = found.words(found.starts, 2)
+    return mixed(hashes[left] * np.uint64(ODD) + hashes[right]).view(np.int64), (left != boundary) & (right != boundary)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, Intervals]]:
     for batch in batches:
-        for shard, language, words, bwt in zip(*batch.columns):
-            seed, names = xxhash.xxh3_64_intdigest(language.as_py()), words.values
-            hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in names.to_pylist()), np.uint64, len(names))
-            found, boundary = Intervals(np.frombuffer(bwt.as_buffer(), "<i4")), pc.index(names, "").as_py()
-            left, right = found.words(found.starts, 2)
-            inside = (left != boundary) & (right != boundary)
-            keys = mixed(hashes[left[inside]] * np.uint64(ODD) + hashes[right[inside]]).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"pair": keys, "shard": np.full(len(keys), shard.as_py()), "start": found.starts[inside],
-                                              "n": found.counts[inside]})
-
-
-def _phrases(max_words: int):
-    def spell(frequent: pa.Table, index: pa.Table) -> pa.Table:
-        """Phrases of one shard whose pairs all start in the intervals of ``frequent``, with their counts there."""
-        names, language = index["words"].chunk(0).values, index["language"][0].as_py()
-        found, parts = Intervals(np.frombuffer(index["bwt"][0].as_buffer(), "<i4")), []
-        sound = np.repeat(np.isin(found.starts, frequent["start"].to_numpy()), found.counts)
-        for size in range(2, max_words + 1):
-            rows = found.starts[sound[found.starts]]
-            phrases = pc.binary_join_element_wise(*(names.take(pa.array(ids)) for ids in found.words(rows, size)), " ")
-            parts.append(pa.table({"language": pa.array([language] * len(rows), pa.string()), "phrase": phrases.cast(pa.string()),
-                                   "size": pa.array(np.full(len(rows), size), pa.int32()), "n": found.counts[sound[found.starts]]}))
-            if size < max_words:
-                found.extend()
-                # a longer phrase is sound when it is so without its last and without its first word
-                sound = sound & sound[found.later]
-        return pa.concat_tables(parts)
-
-    return spell
+        for language, words, bwt in zip(*batch.columns):
+            yield language.as_py(), words.values, Intervals(np.frombuffer(bwt.as_buffer(), "<i4"))
+
+
+def frequent_pairs(spark: SparkSession, index: DataFrame, min_count: int = MIN_COUNT) -> Broadcast:
+    """Filter for the hashes of pairs that occur ``min_count`` times or more: a bit for each value of their last bits.
+
+    It has a fixed size. The more frequent pairs there are, the more others pass it, which costs time only.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, names, found in _shards(batches):
+            pairs, inside = _pairs(language, names, found)
+            yield from pa.table({"pair": pairs[inside], "n": found.counts[inside]}).to_batches(max_chunksize=OUTPUT_ROWS)
+
+    often = (index.select("language", "words", "bwt").mapInArrow(counted, "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
+    # bitmap functions number bits from 1
+    bit = F.col("pair").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
+    buckets = often.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    held = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in buckets.collect():
+        size = len(row["bits"])
+        held[(row["bucket"] - 1) * size:row["bucket"] * size] = np.frombuffer(row["bits"], np.uint8)
+    return spark.sparkContext.broadcast(held)
 
 
 def frequent_phrases(spark: SparkSession, index: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``language``, ``phrase``, ``size`` in words and count ``n`` of all phrases that occur ``min_count`` times or more."""
-    pairs = index.select("shard", "language", "words", "bwt").mapInArrow(_pairs, "pair long, shard long, start long, n long")
-    often = checkpoint_table(pairs.groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("pair"), spark, "pairs")
+    often = frequent_pairs(spark, index, min_count)
+
+    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, names, found in _shards(batches):
+            pairs, inside = _pairs(language, names, found)
+            bits = pairs & (1 << FILTER_BITS) - 1
+            # rows of the index whose suffix starts with sound pairs only, as far as the phrase goes
+            sound = np.repeat(inside & (often.value[bits >> 3] >> (bits & 7) & 1 > 0), found.counts)
+            for size in range(2, max_words + 1):
+                kept = sound[found.starts]
+                phrases = pc.binary_join_element_wise(*(names.take(pa.array(ids)) for ids in found.words(found.starts[kept], size)), " ")
+                yield from pa.table({"language": pa.array([language] * len(phrases), pa.string()), "phrase": phrases,
+                                     "size": np.full(len(phrases), size, np.int32), "n": found.counts[kept]}).to_batches(max_chunksize=OUTPUT_ROWS)
+                if size < max_words:
+                    found.extend()
+                    sound = sound & sound[found.later]
+
     schema = "language string, phrase string, size int, n long"
-    longer = (pairs.join(often, "pair").select("shard", "start").groupBy("shard").cogroup(index.groupBy("shard")))
     single = (index.select("language", F.explode(F.arrays_zip("words", "counts")).alias("w")).filter("w.words <> ''")
               .select("language", F.col("w.words").alias("phrase"), F.lit(1).alias("size"), F.col("w.counts").cast("long").alias("n")))
-    return (longer.applyInArrow(_phrases(max_words), schema).union(single).groupBy("language", "phrase", "size")
+    return (index.select("language", "words", "bwt").mapInArrow(spelt, schema).union(single).groupBy("language", "phrase", "size")
             .agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
 
 
