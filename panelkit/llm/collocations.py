@@ -1,6 +1,6 @@
 """Mine phrases whose words occur together, by enumerating word n-grams in FM-indexes.
 
-Documents are cut into shards of some million words. A shard's index holds its distinct words, their counts and the
+Documents are cut into shards of some hundred thousand words. A shard's index holds its distinct words, their counts and the
 Burrows-Wheeler transform of its word ids. An n-gram is an interval of the index: extending it to the left splits it by
 the words that precede it, and the interval of the same n-gram without its last word contains it, which gives the
 extensions to the right. All intervals of one length are extended at once.
@@ -32,7 +32,7 @@ MARKS = b".,;:!?\n\v\f\r"
 TO_BOUNDARY = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
 # A byte that no UTF-8 text contains stands for a boundary between pieces.
 BOUNDARY = b"\xff"
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Bits of the filter for frequent pairs (as a power of two: 16 MB), and rows sent on at a time.
 FILTER_BITS = 27
 OUTPUT_ROWS = 1 << 16
@@ -40,6 +40,8 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 TOP = 2000
 SCORE_SCALE = 2_000_000
+# The transform is stored as compressed little-endian 32-bit ids.
+CODEC = "zstd"
 INDEX_SCHEMA = "language string, words array<string>, counts array<int>, bwt binary"
 
 
@@ -100,7 +102,7 @@ def index_shards(docs: DataFrame, language_col: str = "lang", text_col: str = "t
                     "language": pa.array([language], pa.string()),
                     "words": pa.ListArray.from_arrays([0, len(words)], words),
                     "counts": pa.ListArray.from_arrays([0, len(words)], pa.array(np.bincount(ids), pa.int32())),
-                    "bwt": pa.array([word_index(ids, depth).astype("<i4").tobytes()], pa.binary())})
+                    "bwt": pa.array([pa.compress(word_index(ids, depth).astype("<i4"), CODEC, asbytes=True)], pa.binary())})
             waiting.clear()
 
         for batch in batches:
@@ -126,8 +128,9 @@ def _pairs(language: str, names: pa.Array, found: Intervals) -> tuple[np.ndarray
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, Intervals]]:
     for batch in batches:
-        for language, words, bwt in zip(*batch.columns):
-            yield language.as_py(), words.values, Intervals(np.frombuffer(bwt.as_buffer(), "<i4"))
+        for language, words, counts, bwt in zip(*batch.columns):
+            ids = pa.decompress(bwt.as_buffer(), 4 * pc.sum(counts.values).as_py(), CODEC)
+            yield language.as_py(), words.values, Intervals(np.frombuffer(ids, "<i4"))
 
 
 def frequent_pairs(spark: SparkSession, index: DataFrame, min_count: int = MIN_COUNT) -> Broadcast:
@@ -140,7 +143,7 @@ def frequent_pairs(spark: SparkSession, index: DataFrame, min_count: int = MIN_C
             pairs, inside = _pairs(language, names, found)
             yield from pa.table({"pair": pairs[inside], "n": found.counts[inside]}).to_batches(max_chunksize=OUTPUT_ROWS)
 
-    often = (index.select("language", "words", "bwt").mapInArrow(counted, "pair long, n long")
+    often = (index.mapInArrow(counted, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
     # bitmap functions number bits from 1
     bit = F.col("pair").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
@@ -174,7 +177,7 @@ def frequent_phrases(spark: SparkSession, index: DataFrame, max_words: int = MAX
     schema = "language string, phrase string, size int, n long"
     single = (index.select("language", F.explode(F.arrays_zip("words", "counts")).alias("w")).filter("w.words <> ''")
               .select("language", F.col("w.words").alias("phrase"), F.lit(1).alias("size"), F.col("w.counts").cast("long").alias("n")))
-    return (index.select("language", "words", "bwt").mapInArrow(spelt, schema).union(single).groupBy("language", "phrase", "size")
+    return (index.mapInArrow(spelt, schema).union(single).groupBy("language", "phrase", "size")
             .agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
 
 
