@@ -30,7 +30,8 @@ def appointment_extract_canonical(spark: SparkSession, tables_dir: str) -> DataF
     return appt.canonical_extract(read_table(spark, tables_dir, "appointment_counts"))
 
 
-def _mapped_sub_areas(orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def mapped_sub_areas(orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Successors of retired sub-areas, and the regional body (``org``) of each current code."""
     succ = orgrec.successors(orgs).withColumnRenamed("org_code", "sub_area")
     parent = orgrec.part_of(orgs).groupBy("code").agg(F.min("parent").alias("org"))
     return succ, parent
@@ -47,7 +48,7 @@ def attended_by_code(extract: DataFrame, orgs: DataFrame) -> DataFrame:
             .withColumn("wait_group", appt.wait_group())
             .filter(F.col("wait_group").isNotNull()))
     pre = rows.groupBy("year", "month", "sub_area", "wait_group").agg(F.sum("count").alias("n"))
-    succ, _ = _mapped_sub_areas(orgs)
+    succ, _ = mapped_sub_areas(orgs)
     return (pre.join(succ, "sub_area", "left")
             .withColumn("code", F.coalesce("successor", "sub_area"))
             .drop("successor"))
@@ -55,7 +56,7 @@ def attended_by_code(extract: DataFrame, orgs: DataFrame) -> DataFrame:
 
 def placed_counts(extract: DataFrame, orgs: DataFrame) -> DataFrame:
     """Attended appointments per (year, month, code, wait_group) with the code's regional body (or null)."""
-    _, parent = _mapped_sub_areas(orgs)
+    _, parent = mapped_sub_areas(orgs)
     return attended_by_code(extract, orgs).join(parent, "code", "left")
 
 
@@ -199,7 +200,7 @@ def practice_region_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (per_month.withColumn("_latest", latest)
             .filter((F.col("year") == F.col("_latest.year")) & (F.col("month") == F.col("_latest.month")))
             .drop("_latest"))
-    succ, parent = _mapped_sub_areas(orgs)
+    succ, parent = mapped_sub_areas(orgs)
     counts = (rows
               .join(succ, "sub_area", "left")
               .withColumn("code", F.coalesce("successor", "sub_area"))
