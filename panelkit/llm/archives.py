@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import read_table
-from panelkit.session import run_dir
+from panelkit.session import checkpoint_table, run_dir, sized_broadcast
 
 RECORD_END = "\r\n\r\n"
 PAGE_URI = "urn:page:"
@@ -47,10 +47,11 @@ def warc_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), sha1_base32(html).alias("digest"), F.octet_length(html).alias("size"))
-    first = pages.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("original"))
-    # only the ids of repeated payloads are joined with the pages
-    pages = pages.join(first, "digest", "left")
-    repeats = (F.col("size") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("original"))
+    repeated = (pages.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+                .filter("n > 1").select("digest", "original", F.lit(True).alias("repeated")))
+    # few payloads repeat, so their ids usually go to the pages and html is not shuffled
+    pages = pages.join(sized_broadcast(checkpoint_table(repeated, pages.sparkSession, "payloads")), "digest", "left")
+    repeats = F.col("repeated").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit("\r\n\r\n"))
     block = F.when(repeats, http).otherwise(F.concat(http, "html"))
     field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -97,7 +98,7 @@ def _walk(path: str) -> Iterator[tuple]:
 
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the archives in ``folder``: archive, offset, length, URL and payload digest."""
+    """Written index of the archives in ``folder``, from which records are selected: archive, offset, length, URL and payload digest."""
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, rows = [f.split()[0] for f in INDEX_SCHEMA.split(", ")], []
         for batch in batches:
@@ -111,7 +112,7 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     # only names and lengths are read here: the content column is pruned
     files = spark.read.format("binaryFile").load(folder).filter("length > 0").select("path")
-    return files.repartition(spark.sparkContext.defaultParallelism * 4).mapInPandas(walk, INDEX_SCHEMA)
+    return checkpoint_table(files.repartition(spark.sparkContext.defaultParallelism * 4).mapInPandas(walk, INDEX_SCHEMA), spark, "warc-index")
 
 
 def _parsed(raw: bytes) -> tuple:

@@ -22,3 +22,9 @@ def test_round_trip(spark):
         assert row["payload"] is None if row["refers_to"] else bytes(row["payload"]) == raw
     one = archives.read_records(index.filter("url = 'http://f'")).collect()
     assert [r["page_id"] for r in one] == [6]
+
+
+def test_empty_table(spark):
+    folder = run_dir(spark, "warc-test")
+    archives.write_archives(archives.warc_records(spark.createDataFrame([], "page_id long, url string, html string")), folder)
+    assert archives.read_records(archives.index_archives(spark, folder)).count() == 0
