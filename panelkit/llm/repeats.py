@@ -352,4 +352,4 @@ def as_text(kept: str) -> Column:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated strings of 400 bytes leaves of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return remove_repeats(spark, docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(spark, docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), as_text("kept").alias("text"))
