@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import ratio
 from panelkit.operators.knn import knn_impute_long
+from panelkit.operators.ranking import ranked
 from panelkit.plans.common import DEFAULT_PANEL_TARGET_SQL, configured_metrics, default_panel_target
 from panelkit.sources import org_records as orgrec
 from panelkit.sources.tables import read_table
@@ -365,6 +366,24 @@ def grid_over(rows: DataFrame, predict_year: int | None, target_type: str) -> Da
                     F.col("lag_target").cast("int")))
 
 
+def shuffled_rows(spark: SparkSession, rows: DataFrame, seed: int) -> DataFrame:
+    """``org`` and ``year`` of ``rows`` in a random order that only the seed and the rows decide, the last year at the end.
+
+    ``position`` runs from 1; the rows of the last year are ordered by body.
+    """
+    years = rows.agg(F.max("year").alias("last_year"))
+    rows = rows.select("org", "year").crossJoin(F.broadcast(years)).withColumn("is_last_year", F.col("year") == F.col("last_year"))
+    # two hashes of 64 bits, so that chance alone decides every place
+    draw = [F.when(~F.col("is_last_year"), F.xxhash64(F.lit(f"{seed}/{i}"), "org", "year")) for i in range(2)]
+    return ranked(spark, rows, [F.asc("is_last_year"), *[F.asc(d) for d in draw], F.asc("org"), F.asc("year")]).select("org", "year", "position", "is_last_year")
+
+
+def training_order(spark: SparkSession, tables_dir: str, target: str | None = None, seed: int = 42) -> DataFrame:
+    """Reproducible random order of the rows that have a target value, the last year kept at the end."""
+    panel, target = load_panel(spark, tables_dir, target)
+    return shuffled_rows(spark, panel.filter((F.col("metric") == target) & F.col("value").isNotNull()), seed)
+
+
 def experiment_grid(spark: SparkSession, tables_dir: str, target: str | None = None,
                     predict_year: int | None = None, target_type: str = "proportion") -> DataFrame:
     """Experiment grid for a target over the years its annual regional values cover."""
