@@ -20,6 +20,7 @@ from panelkit.session import shared_dir
 from panelkit.sources import appointments as appt
 from panelkit.sources import filesystem as fsys
 from panelkit.sources import org_records as orgrec
+from panelkit.sources.archives import list_members, read_members
 from panelkit.sources.tables import read_table
 
 WAIT_SHARE_COLUMNS = ["year", "month", "org", "wait_group", "numerator", "denominator", "value"]
@@ -30,6 +31,15 @@ def appointment_extract_canonical(spark: SparkSession, tables_dir: str) -> DataF
     return appt.canonical_extract(read_table(spark, tables_dir, "appointment_counts"))
 
 
+def appointment_extract_from_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The canonical appointment table from zip archives of published CSV extracts, whatever their headers' layout.
+
+    Members are named like the extract's source files. A column that no layout has stops the run.
+    """
+    raw = read_members(list_members(spark, folder), appt.EXTRACT_COLUMNS)
+    return appt.canonical_extract(raw.withColumnRenamed("member", "source_file"))
+
+
 def mapped_sub_areas(orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Successors of retired sub-areas, and the regional body (``org``) of each current code."""
     succ = orgrec.successors(orgs).withColumnRenamed("org_code", "sub_area")

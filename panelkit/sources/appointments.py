@@ -16,6 +16,10 @@ from panelkit.functions import month_from_abbrev
 
 _MONTH_IN_NAME = r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)_(\d{2})"
 
+# Columns of all published layouts.
+EXTRACT_COLUMNS = ["practice_code", "sub_icb_location_code", "ccg_code", "icb_code", "appt_status", "appointment_status", "hcp_type", "appt_mode",
+                   "time_between_book_and_appt", "count_of_appointments"]
+
 # Booking-to-appointment bands as published, mapped to the weekly wait groups.
 WAIT_GROUPS = {
     "Same Day": "0 to 1 weeks",

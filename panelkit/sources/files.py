@@ -1,16 +1,12 @@
-"""Raw published files read into DataFrames: CSV layouts, zip members, nested JSON, web pages.
+"""Raw published files read into DataFrames: CSV layouts, nested JSON, web pages.
 
 Publishers change column names between releases, mark missing values with
-tokens, ship some files in Latin-1, wrap monthly files in zip archives and
-list their downloads on web pages.  The readers here absorb that drift so the
-jobs downstream see one schema:
+tokens, ship some files in Latin-1 and list their downloads on web pages.
+The readers here absorb that drift so the jobs downstream see one schema:
 
 * ``read_csv_layouts``: many CSV files unioned by column name, headers
   cleaned, aliases mapped to canonical names, null tokens turned into nulls,
   the source path kept per row;
-* ``read_zip_csv_lines``: CSV members of zip archives as (archive, member,
-  line_no, line) rows, expanded inside the tasks, never on the driver;
-* ``csv_lines_to_rows``: such lines parsed with a header-derived schema;
 * ``explode_json_records``: an array inside JSON documents as one row per
   element;
 * ``page_links`` and ``html_table_rows``: anchors and table cells of stored
@@ -21,12 +17,6 @@ jobs downstream see one schema:
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,56 +80,6 @@ def read_csv_layouts(spark: SparkSession, paths: list[str], aliases: dict[str, l
     return out.select(*[null_tokens(c, tokens).alias(c) if c != "source_file" else F.col(c) for c in out.columns])
 
 
-LINES_SCHEMA = "archive string, member string, line_no long, line string"
-
-
-def read_zip_csv_lines(spark: SparkSession, path: str, member_pattern: str = r"(?i)\.csv$",
-                       prefix: str | None = None, encoding: str = "utf-8") -> DataFrame:
-    """Lines of the CSV members of zip archives under ``path``.
-
-    Members are chosen by the regular expression ``member_pattern`` (and, if
-    given, a file-name ``prefix``).  Archives are read as binary files and
-    expanded inside the tasks; each archive is one task, and its members
-    stream out line by line.  An archive is held in memory by its task while
-    it is expanded (binary files are limited to 2 GB each).
-    """
-    pattern = re.compile(member_pattern)
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for archive, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member in zf.namelist():
-                        name = member.rsplit("/", 1)[-1]
-                        if not pattern.search(member) or (prefix and not name.startswith(prefix)):
-                            continue
-                        with zf.open(member) as fh:
-                            text = io.TextIOWrapper(fh, encoding=encoding, errors="replace", newline="")
-                            rows = []
-                            for i, line in enumerate(text):
-                                rows.append((archive, member, i, line.rstrip("\r\n")))
-                                if len(rows) >= 10_000:
-                                    yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
-                                    rows = []
-                            if rows:
-                                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.select("path", "content").mapInPandas(expand, LINES_SCHEMA)
-
-
-def csv_lines_to_rows(lines: DataFrame, columns: list[str], sep: str = ",") -> DataFrame:
-    """Data lines (line_no > 0) of CSV members parsed into string columns named ``columns``.
-
-    Columns: archive, member, then ``columns``; quoted fields may hold the separator.
-    """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    parsed = F.from_csv(F.col("line"), schema, {"sep": sep})
-    return (lines.filter((F.col("line_no") > 0) & (F.length("line") > 0))
-            .select("archive", "member", parsed.alias("_r"))
-            .select("archive", "member", *[F.col(f"_r.`{c}`").alias(c) for c in columns]))
-
-
 def explode_json_records(docs: DataFrame, array_path: str) -> DataFrame:
     """One row per element of the array at ``array_path`` (dotted) of parsed JSON documents.
 

@@ -4,10 +4,11 @@ import re
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import catalogue
-from panelkit.sources import files
+from panelkit.sources import archives, files
 from tests.helpers import check_against_sql
 
 
@@ -42,18 +43,31 @@ def test_read_csv_layouts_unions_aliases_and_tokens(spark):
     assert lat.area == "Santé"
 
 
-def test_zip_members_stream_as_lines_and_parse(spark):
+@pytest.fixture
+def zips():
+    """Archives with made-up extracts: drifting headers, quoted commas, quotes, line breaks and blanks."""
     d = _scratch()
-    with zipfile.ZipFile(os.path.join(d, "a.zip"), "w") as zf:
-        zf.writestr("data/APPT_Jan_21.csv", "practice,count\nP1,3\nP2,\"1,200\"\n")
+    with zipfile.ZipFile(os.path.join(d, "a.zip"), "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("data/APPT_Jan_21.csv", '\ufeffpractice,count\nP1,3\nP2,"1,200"\n\n" P ""3""\r\nx ",\n"",5\n')
         zf.writestr("data/README.txt", "not a table\n")
-        zf.writestr("data/OTHER_Jan_21.csv", "practice,count\nP9,1\n")
+        zf.writestr("data/empty.csv", "")
     with zipfile.ZipFile(os.path.join(d, "b.zip"), "w") as zf:
-        zf.writestr("APPT_Feb_21.csv", "practice,count\r\nP3,4\r\n")
-    lines = files.read_zip_csv_lines(spark, d, prefix="APPT")
-    assert lines.select("member").distinct().count() == 2
-    rows = files.csv_lines_to_rows(lines, ["practice", "count"]).collect()
-    assert sorted((r.practice, r["count"]) for r in rows) == [("P1", "3"), ("P2", "1,200"), ("P3", "4")]
+        zf.writestr("APPT_Feb_21.csv", "mode,practice\r\né,P4\r\n")
+        zf.writestr("APPT_Mar_21.csv", "practice\n" + "P5\n" * 25_000)
+    return d
+
+
+def test_zip_members_keep_every_value(spark, zips):
+    rows = archives.read_members(archives.list_members(spark, zips), ["practice", "count", "mode"])
+    found = sorted((r["member"], r["practice"], r["count"], r["mode"]) for r in rows.filter("member not like '%Mar%'").collect())
+    assert found == sorted([("data/APPT_Jan_21.csv", "P1", "3", None), ("data/APPT_Jan_21.csv", "P2", "1,200", None), ("data/APPT_Jan_21.csv", ' P "3"\r\nx ', None, None),
+                            ("data/APPT_Jan_21.csv", "", "5", None), ("APPT_Feb_21.csv", "P4", None, "é")], key=lambda r: r[:2])
+    assert rows.filter("member like '%Mar%'").count() == 25_000
+
+
+def test_an_unknown_column_stops_the_run(spark, zips):
+    with pytest.raises(Exception, match="APPT_Feb_21.csv in .*b.zip has unknown columns: .'mode'"):
+        archives.read_members(archives.list_members(spark, zips), ["practice", "count"]).count()
 
 
 def test_json_records_explode_nested_array(spark):
