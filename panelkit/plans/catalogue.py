@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.files import ANCHOR_PATTERN
 from panelkit.sources.files import page_links as extract_links
+from panelkit.sources.page_tables import read_page_tables
 from panelkit.sources.tables import read_table
 
 # File endings of downloadable data files.
@@ -27,6 +28,11 @@ def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("href").rlike(DATA_FILE_PATTERN).alias("is_data_file")))
 
 
+def page_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every slot of the tables in the stored pages that list area codes."""
+    return read_page_tables(read_table(spark, tables_dir, "code_pages"))
+
+
 _SQL_ANCHOR = ANCHOR_PATTERN.replace("'", "''")
 
 PAGE_LINKS_SQL = f"""

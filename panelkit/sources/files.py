@@ -9,8 +9,7 @@ The readers here absorb that drift so the jobs downstream see one schema:
   the source path kept per row;
 * ``explode_json_records``: an array inside JSON documents as one row per
   element;
-* ``page_links`` and ``html_table_rows``: anchors and table cells of stored
-  pages;
+* ``page_links``: anchors of stored pages;
 * ``select_sources``: a file catalogue narrowed by include/exclude patterns,
   keeping one preferred variant per period.
 """
@@ -119,24 +118,6 @@ def page_links(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
             .select(id_col, "position", F.col("_a.href").alias("href"), squish(F.col("_a.text")).alias("text")))
 
 
-_ROW = r"(?is)<tr[^>]*>(.*?)</tr>"
-_CELL = r"(?is)<t[dh][^>]*>(.*?)</t[dh]>"
-
-
-def html_table_rows(pages: DataFrame, columns: list[str], id_col: str = "page_id", html_col: str = "html",
-                    skip_header: bool = True) -> DataFrame:
-    """Rows of the HTML tables of each page, cells named by ``columns`` (missing cells null).
-
-    Rows made only of header cells are dropped when ``skip_header``.
-    """
-    rows = pages.select(id_col, F.posexplode(F.regexp_extract_all(F.col(html_col), F.lit(_ROW), 1))
-                        .alias("row_no", "_tr"))
-    if skip_header:
-        rows = rows.filter(F.col("_tr").rlike(r"(?i)<td"))
-    cells = F.regexp_extract_all(F.col("_tr"), F.lit(_CELL), 1)
-    return rows.select(id_col, "row_no", *[squish(F.get(cells, i)).alias(c) for i, c in enumerate(columns)])
-
-
 def select_sources(catalogue: DataFrame, include: list[str], exclude: list[str] | None = None,
                    period: Column | None = None, prefer: str | None = None, name_col: str = "source_file"
                    ) -> DataFrame:

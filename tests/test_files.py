@@ -80,7 +80,7 @@ def test_json_records_explode_nested_array(spark):
     assert sorted(tuple(r) for r in props) == [("E1", "A"), ("E2", "B")]
 
 
-def test_page_links_and_tables_match_a_plain_parser(spark):
+def test_page_links_match_a_plain_parser(spark):
     # pages made up for the test
     html = ('<html><body><a href="/a.csv">Monthly <b>data</b>\n file</a> text '
             '<A class="x" HREF=\'https://h/b.xlsx?x=1\'>Book</A>'
@@ -92,8 +92,6 @@ def test_page_links_and_tables_match_a_plain_parser(spark):
     want = [(m.group(1), " ".join(re.sub(r"<[^>]*>", " ", m.group(2)).split()))
             for m in re.finditer(r"(?is)<a\s[^>]*?href\s*=\s*[\"']([^\"']*)[\"'][^>]*>(.*?)</a>", html)]
     assert [(r.href, r.text) for r in links] == want
-    table = files.html_table_rows(pages, ["code", "beds"]).orderBy("row_no").collect()
-    assert [(r.code, r.beds) for r in table] == [("R1", "12"), ("R2", None)]
 
 
 def test_select_sources_keeps_preferred_variant_per_period(spark):
