@@ -16,6 +16,7 @@ from panelkit.functions import ratio
 from panelkit.operators.knn import knn_impute_long
 from panelkit.operators.ranking import ranked
 from panelkit.plans.common import DEFAULT_PANEL_TARGET_SQL, configured_metrics, default_panel_target
+from panelkit.session import checkpoint_table
 from panelkit.sources import org_records as orgrec
 from panelkit.sources.tables import read_table
 
@@ -88,14 +89,16 @@ def _inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "org_records"))
 
 
-def load_panel(spark: SparkSession, tables_dir: str, target: str | None = None,
-               check_unknown: bool = False) -> tuple[DataFrame, str | None]:
-    """(panel, target) for a table folder; the target defaults to ``default_panel_target``."""
+def load_panel(spark: SparkSession, tables_dir: str, target: str | None = None) -> tuple[DataFrame, str | None]:
+    """(panel, target) for a table folder; the target defaults to ``default_panel_target``.
+
+    The panel is written once, since its users read it several times; it holds a row per metric, body and year. Metrics
+    that the configuration does not know are left out.
+    """
     target = target or default_panel_target(spark, tables_dir)
     metrics, config, orgs = _inputs(spark, tables_dir)
-    if target is None:
-        return panel_long(metrics if check_unknown else metrics.limit(0), config, orgs, "", check_unknown), None
-    return panel_long(metrics, config, orgs, target, check_unknown=check_unknown), target
+    panel = panel_long(metrics if target else metrics.limit(0), config, orgs, target or "", check_unknown=False)
+    return checkpoint_table(panel, spark, "panel"), target
 
 
 def modelling_panel_long(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -104,7 +107,9 @@ def modelling_panel_long(spark: SparkSession, tables_dir: str, target: str | Non
     Raises ``UnknownMetricError`` if a metric is missing from the
     configuration; ``load_panel`` leaves such metrics out.
     """
-    return load_panel(spark, tables_dir, target, check_unknown=True)[0]
+    target = target or default_panel_target(spark, tables_dir)
+    metrics, config, orgs = _inputs(spark, tables_dir)
+    return panel_long(metrics, config, orgs, target or "")
 
 
 def panel_wide(panel: DataFrame, metric_names: list[str]) -> DataFrame:

@@ -9,7 +9,6 @@ three frequencies as rows of the tidy metric table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from panelkit.operators import timeframe
 from panelkit.functions import ratio
 from panelkit.plans.provider_returns import delayed_discharge_monthly, emergency_4hr_waits
 from panelkit.plans.workbooks import bed_occupancy_quarterly
+from panelkit.session import checkpoint_table
 from panelkit.sources.tables import METRIC_COLUMNS, read_table
 
 DELAYED_DISCHARGE_METRIC = "Delayed discharges as a percentage of patients ready to leave"
@@ -33,17 +33,16 @@ def regional_rollup(spark: SparkSession, tables_dir: str, monthly: DataFrame, ho
     with a null org and zero counts: their activity is in no body's figures.
     """
     # the provider series (providers x months) and its regional form (bodies x
-    # months) are small aggregates, each used several times below: keep them in
-    # memory instead of re-reading and re-cleaning the returns for every use
-    rows = (monthly.select("metric", "year", "month", "org", "numerator", "denominator")
-            .withColumn("quarter", F.lit(None).cast("int"))
-            .withColumn("frequency", F.lit("monthly"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    # months) are small aggregates, each used several times below: they are
+    # written once instead of re-reading and re-cleaning the returns
+    rows = checkpoint_table(monthly.select("metric", "year", "month", "org", "numerator", "denominator")
+                            .withColumn("quarter", F.lit(None).cast("int"))
+                            .withColumn("frequency", F.lit("monthly")), spark, "provider-months")
     end_year = rows.agg(F.max("year")).first()[0] or 0
     props = geo.provider_proportions(read_table(spark, tables_dir, "catchment_shares"),
                                      read_table(spark, tables_dir, "area_lookup"),
                                      read_table(spark, tables_dir, "org_points"), end_year)
-    regional = geo.apply_catchment(rows, props, k).persist(StorageLevel.MEMORY_AND_DISK)
+    regional = checkpoint_table(geo.apply_catchment(rows, props, k), spark, "regional-months")
     regional_rows = regional.select("metric", "year", "month", "org", "numerator", "denominator", "value")
     quarterly = timeframe.monthly_to_quarterly(regional_rows, how=how, k=k)
     annual = timeframe.monthly_to_annual(regional_rows, how=how, k=k)
@@ -85,11 +84,11 @@ def beds_per_1000_aged_60_plus(spark: SparkSession, tables_dir: str) -> DataFram
     mid-year population of the calendar year it starts in.  Quarters of years
     without a population estimate are left out.
     """
-    beds = (bed_occupancy_quarterly(spark, tables_dir)
-            .select(F.concat(F.col("metric"), F.lit(" per 1,000 aged 60+")).alias("metric"), "year", "quarter",
-                    F.lit(None).cast("int").alias("month"), F.lit("quarterly").alias("frequency"), "org",
-                    "numerator", F.lit(None).cast("double").alias("denominator"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    beds = checkpoint_table(
+        bed_occupancy_quarterly(spark, tables_dir)
+        .select(F.concat(F.col("metric"), F.lit(" per 1,000 aged 60+")).alias("metric"), "year", "quarter",
+                F.lit(None).cast("int").alias("month"), F.lit("quarterly").alias("frequency"), "org",
+                "numerator", F.lit(None).cast("double").alias("denominator")), spark, "provider-beds")
     end_year = beds.agg(F.max("year")).first()[0] or 0
     props = geo.provider_proportions(read_table(spark, tables_dir, "catchment_shares"),
                                      read_table(spark, tables_dir, "area_lookup"),
