@@ -31,6 +31,7 @@ CONFIDENCE = 0.99
 CELL_ROWS = 16_384
 LEAF_ROWS = 64
 SAMPLE_ROWS = 100_000
+RANKED_SCHEMA = "query_id long, rank int, vec_id long, score double"
 RESULT_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -106,14 +107,12 @@ def search_cell(queries: pd.DataFrame, vectors: pd.DataFrame, k: int, stop: floa
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``vec_id`` and ``vector`` of all rows that can be compared.
 
-    Left out are null ids, and vectors that are null, zero, hold null or non-finite components, or differ in length
-    from most others. Exactly repeated rows count once.
+    Left out are null ids, and vectors that are null, zero, or hold null or non-finite components. Exactly repeated rows
+    count once.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
-            .filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)))
-    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.filter(F.size("vector") == (usual["size"] if usual else 0)).distinct()
+    return (df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+            .filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct())
 
 
 def nearest_vectors(spark: SparkSession, df: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
@@ -121,18 +120,28 @@ def nearest_vectors(spark: SparkSession, df: DataFrame, queries: DataFrame, k: i
     """The ``k`` nearest rows of ``df`` to each row of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``score`` is the Euclidean distance of the original vectors; ties go to the smaller id. A row is never its own
-    neighbour. Both frames have the same columns; see :func:`usable_vectors` for the rows that take part. Fewer than
-    ``k`` candidates are all returned; without any, the result is empty.
+    neighbour. Both frames have the same columns; see :func:`usable_vectors` for the rows that take part. Vectors of
+    different lengths have no distance, so each length is searched by itself. Fewer than ``k`` candidates are all
+    returned; without any, the result is empty.
     """
-    vectors = usable_vectors(df, id_col, vector_col)
+    vectors, asked = usable_vectors(df, id_col, vector_col), usable_vectors(queries, id_col, vector_col).withColumnRenamed("vec_id", "query_id")
+    found = spark.createDataFrame([], RANKED_SCHEMA)
+    # a table of embeddings has one length, or a few when models were mixed
+    for size in sorted(r["size"] for r in asked.select(F.size("vector").alias("size")).distinct().collect()):
+        same = F.size("vector") == size
+        found = found.union(_nearest_of_length(spark, vectors.filter(same), asked.filter(same), k, confidence))
+    return found
+
+
+def _nearest_of_length(spark: SparkSession, vectors: DataFrame, asked: DataFrame, k: int, confidence: float) -> DataFrame:
+    """The ``k`` nearest ``vectors`` to each vector of ``asked``, all of one length."""
     # of equal vectors only the k + 1 smallest ids can be among anyone's k nearest
     same = Window.partitionBy("vector").orderBy("vec_id")
     vectors = checkpoint_table(vectors.withColumn("n", F.row_number().over(same)).filter(F.col("n") <= k + 1).drop("n"), spark, "vectors")
-    asked = usable_vectors(queries, id_col, vector_col).select(F.col("vec_id").alias("query_id"), "vector")
     total = vectors.count()
     sample = vectors.select("vector").sample(min(1.0, SAMPLE_ROWS / max(1, total)), seed=5).limit(SAMPLE_ROWS).toPandas()
     if not len(sample):
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], RANKED_SCHEMA)
     points = np.array(sample["vector"].tolist())
     points = points @ projection(points.shape[1])
     _, cuts = kd_boxes(points, max(1, math.ceil(len(points) * CELL_ROWS / total)))

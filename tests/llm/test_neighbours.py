@@ -26,6 +26,13 @@ def test_recall_against_brute_force(spark, monkeypatch):
     assert [v for _, v, _ in found[0]] == list(range(100, 110))
 
 
+def test_each_length_is_searched_by_itself(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(10 + i, [float(i), 1.0, 2.0]) for i in range(3)] + [(20, [1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(spark, df, df.filter("vec_id in (0, 10, 20)"), k=2).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 11, 1.0), (10, 2, 12, 2.0)]
+
+
 def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r["query_id"], r["vec_id"]) for r in neighbours.nearest_vectors(spark, df, df.filter("vec_id = 0")).collect()] == [(0, 1)]
