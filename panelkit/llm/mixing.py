@@ -1,13 +1,13 @@
 """Mix sources of text to target weights by drawing fixed-length word blocks.
 
-The words of each source form one stream that is cut into blocks of equal length. Every output shard draws how many
-blocks it takes from each source; a source's draws are numbered through all shards, and each number is mapped to a
-block through a pseudorandom permutation of the source's block indexes, a new one for every pass over the source.
-A source therefore repeats a block only after it has used all others. Joining the drawn indexes with the blocks gives
-the words taken from each document.
-
-The counts per shard come from systematic draws: they have the expectation of multinomial draws, but a source's total
-is within one block of its target. Everything is DataFrame expressions; no step gathers a source in one task.
+The words of each source form one stream that is cut into blocks of equal length. A source is drawn as often as its
+target asks for, and every draw picks an output shard by a seeded hash, so that the counts of a source over the shards
+are multinomial while its total stays within a block of its target. The draws of a source are numbered, and each number
+is mapped to a block through a pseudorandom permutation of the source's block indexes, a new one for every pass over the
+source. A source therefore repeats a block only after it has used all others. Joining the drawn indexes with the blocks
+gives the words taken from each document.
+
+Everything is DataFrame expressions; no step gathers a source in one task.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ BLOCK_WORDS = 64
 OUTPUT_SHARDS = 64
 # Each source's documents are spread over this many ranges for their running totals.
 STREAM_RANGES = 4096
-# Multipliers of the index permutations; a prime that does not divide the number of blocks permutes them.
-PRIMES = (1_000_003, 999_983)
+# Draws that one row expands to.
+DRAW_CHUNK = 1 << 16
+# Rounds of the index permutation.
+ROUNDS = 3
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -55,25 +57,41 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
             .select("source_no", "source", "source_size", "target"))
 
 
+def permuted(df: DataFrame, index: str, size: str, *keys: str, seed: int = 0) -> DataFrame:
+    """Replace ``index`` (0 to ``size`` - 1) by its place in a pseudorandom permutation, one for each value of ``keys``.
+
+    Each round sends the numbers below the largest power of two through a Feistel network, which maps them one to one,
+    and turns all numbers so that the rest takes part in the next round.
+    """
+    low, high = F.col("__low"), F.col("__high")
+    bits = F.floor(F.log2(F.col(size).cast("double") + 0.5)).cast("int")
+    df = (df.withColumn("__low_size", F.pow(F.lit(2.0), F.floor(bits / 2)).cast("long"))
+          .withColumn("__high_size", F.pow(F.lit(2.0), F.ceil(bits / 2)).cast("long")))
+    block = F.col("__low_size") * F.col("__high_size")
+    for n in range(ROUNDS):
+        df = (df.withColumn("__low", F.col(index) % F.col("__low_size")).withColumn("__high", F.expr(f"{index} div __low_size"))
+              .withColumn("__high", high.bitwiseXOR(F.pmod(F.xxhash64("__low", *keys, F.lit(seed + 2 * n)), F.col("__high_size"))))
+              .withColumn("__low", low.bitwiseXOR(F.pmod(F.xxhash64("__high", *keys, F.lit(seed + 2 * n + 1)), F.col("__low_size"))))
+              .withColumn(index, (F.when(F.col(index) < block, high * F.col("__low_size") + low).otherwise(F.col(index))
+                                  + F.col(size) - block) % F.col(size)))
+    return df.drop("__low", "__high", "__low_size", "__high_size")
+
+
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS,
                 max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
     """One row per drawn block: ``shard``, ``source_no``, ``draw`` (number within the source) and ``block``."""
-    n, wanted = F.col("n_blocks"), F.col("n_draws")
-    edge = lambda shard: F.least(F.floor(shard * wanted / shards + F.col("shift")), n * max_repeats)
-    multiplier = F.when(n % PRIMES[0] == 0, F.lit(PRIMES[1])).otherwise(F.lit(PRIMES[0])).cast("long")
-    turn = F.pmod(F.xxhash64("source_no", F.expr("draw div n_blocks"), F.lit(seed)), n)
-    return (targets.filter(F.col("source_size") > 0)
-            .withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
-            .withColumn("n_draws", F.col("target") / F.col("source_size") * n)
-            .withColumn("shift", F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-            .withColumn("first", edge(F.col("shard"))).withColumn("end", edge(F.col("shard") + 1))
-            .filter(F.col("end") > F.col("first"))
-            # there are few sources but many draws, which every task now makes for some shards
-            .repartition("shard", "source_no")
-            .withColumn("draw", F.explode(F.sequence(F.col("first"), F.col("end") - 1)))
-            .withColumn("block", ((F.col("draw") % n) * multiplier + turn) % n)
-            .select("shard", "source_no", "draw", "block"))
+    n = F.col("n_blocks")
+    draws = (targets.filter(F.col("source_size") > 0)
+             .withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
+             .withColumn("n_draws", F.least(F.round(F.col("target") / F.col("source_size") * n).cast("long"), n * max_repeats))
+             .filter("n_draws > 0")
+             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_draws") - 1, F.lit(DRAW_CHUNK).cast("long"))))
+             # there are few sources but many draws, which every task now makes for some chunks
+             .repartition("first", "source_no")
+             .withColumn("draw", F.explode(F.sequence(F.col("first"), F.least(F.col("first") + DRAW_CHUNK, F.col("n_draws")) - 1)))
+             .withColumn("pass_no", F.expr("draw div n_blocks")).withColumn("block", F.col("draw") % n))
+    return (permuted(draws, "block", "n_blocks", "source_no", "pass_no", seed=seed)
+            .select(F.pmod(F.xxhash64("source_no", "draw", F.lit(seed - 1)), F.lit(shards)).cast("int").alias("shard"), "source_no", "draw", "block"))
 
 
 def mix_sources(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -81,8 +99,8 @@ def mix_sources(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
     """One row per input row: id, ``row_key``, source, ``size`` in words, ``source_size``, ``target``, ``taken`` words
     and ``passes``.
 
-    ``passes`` lists the runs of words taken from the document: structs of ``first`` word (from 0), ``words`` and
-    ``copies``. ``row_key`` is a hash of id, source and text, by which :func:`taken_texts` finds the text.
+    ``passes`` lists the runs of words taken from the document: structs of ``first`` word (from 0), ``words``, ``copies``
+    and ``shards`` (the output shard of each copy). ``row_key`` is a hash of id, source and text, by which :func:`taken_texts` finds the text.
 
     Null source: a source of its own, last in order. Null or blank text: size 0, nothing taken. Repeated rows and ids
     each count as documents of their own. An empty table gives an empty result.
@@ -92,7 +110,7 @@ def mix_sources(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
     # counted once; the written rows also give each a fixed number
     sized = checkpoint_table(sized.withColumn("row_no", F.monotonically_increasing_id()), spark, "mixing")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
-    copies = draw_blocks(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("copies"))
+    copies = draw_blocks(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("copies"), F.sort_array(F.collect_list("shard")).alias("shards"))
 
     named = targets.withColumnRenamed("source", "target_source")
     docs = (sized.join(named, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
@@ -111,7 +129,7 @@ def mix_sources(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
             # the size of generated rows is underestimated; they grow with the corpus and are never broadcast
             .join(copies.hint("merge"), ["source_no", "block"], "left")
             .withColumn("run", F.when(F.col("copies") > 0, F.struct(
-                (from_word - F.col("start")).alias("first"), (to_word - from_word).alias("words"), F.col("copies").alias("copies")))))
+                (from_word - F.col("start")).alias("first"), (to_word - from_word).alias("words"), F.col("copies").alias("copies"), "shards"))))
     keys = ["row_no", "doc_id", "row_key", "source", "size", "source_size", "target"]
     return (runs.groupBy(*keys).agg(F.coalesce(F.sum(F.col("run.words") * F.col("run.copies")), F.lit(0)).alias("taken"),
                                     F.array_sort(F.collect_list("run")).alias("passes"))

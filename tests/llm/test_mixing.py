@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.llm import mixing
 from panelkit.llm.text import word_count
@@ -44,3 +45,21 @@ def test_mixture(spark, docs_of):
 
 def test_empty_table(spark, docs_of):
     assert mixing.mix_sources(spark, docs_of(["a"]).limit(0)).count() == 0
+
+
+def test_blocks_are_permuted_and_shards_drawn(spark):
+    for size in (1, 2, 3, 7, 64, 1000, 1025):
+        numbers = spark.range(size).withColumn("n", F.lit(size).cast("long")).withColumn("k", F.lit(1)).withColumn("place", F.col("id"))
+        places = [r["place"] for r in mixing.permuted(numbers, "place", "n", "k").orderBy("id").collect()]
+        assert sorted(places) == list(range(size))
+    steps = Counter((b - a) % size for a, b in zip(places, places[1:]))
+    assert max(steps.values()) < 10 and sum(a == b for a, b in enumerate(places)) < 10
+    targets = spark.createDataFrame([(0, "a", 640_000, 1_280_000.0), (1, "b", 64_000, 32_000.0)],
+                                    "source_no long, source string, source_size long, target double")
+    draws = mixing.draw_blocks(targets, 64, 10).collect()
+    blocks = Counter(r["block"] for r in draws if r["source_no"] == 0)
+    assert len(blocks) == 10_000 and set(blocks.values()) == {2}
+    assert Counter(r["source_no"] for r in draws) == {0: 20_000, 1: 500}
+    # multinomial counts: the sum of their squared deviations has mean 9 and standard deviation 4.2
+    counts = Counter(r["shard"] for r in draws if r["source_no"] == 0)
+    assert 0.5 < sum((counts[s] - 2000) ** 2 / 2000 for s in range(10)) < 30
