@@ -13,15 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import read_table
 
-# Bounds of the model: texts it is counted on per language, and entries it keeps (the most frequent).
+# Bounds of the model: texts it is counted on per language, and entries it keeps. The languages share the entries
+# equally, each giving its most frequent ones, and none has fewer than the least number.
 TRAINING_TEXTS = 4000
 MODEL_WORDS = 100_000
 MODEL_GRAMS = 100_000
+LEAST_ENTRIES = 2000
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
 # Unseen words that a task remembers.
@@ -84,9 +86,11 @@ class Identifier:
 
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str], totals: dict[str, float], limit: int) -> FrequencyTable:
-    """The ``limit`` most frequent keys with their smoothed log frequency in each language."""
+    """The most frequent keys of every language, each with its smoothed log frequency in all of them."""
+    own = Window.partitionBy("lang").orderBy(F.desc("n"), key)
+    chosen = counts.withColumn("rank", F.row_number().over(own)).filter(F.col("rank") <= max(LEAST_ENTRIES, limit // len(languages)))
     sums = [F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    rows = counts.groupBy(key).agg(F.sum("n").alias("n"), *sums).orderBy(F.desc("n"), key).limit(limit).toArrow().combine_chunks()
+    rows = counts.join(chosen.select(key).distinct(), key).groupBy(key).agg(*sums).orderBy(key).toArrow().combine_chunks()
     size = np.array([totals.get(name, 0) for name in languages], dtype=float) + SMOOTHING * max(1, len(rows))
     held = np.stack([rows[f"n{i}"].to_numpy().astype(float) for i in range(len(languages))], axis=1)
     return FrequencyTable(pa.array(rows[key].to_pylist(), pa.string()), np.log((held + SMOOTHING) / size).astype(np.float32))
@@ -112,7 +116,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
              .groupBy("lang", "word").agg(F.count("*").alias("n")).persist())
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     # every n-gram of a word, with a blank on either side for its start and end
-    padded = words.filter("n > 1").withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
+    padded = words.withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
     grams = (padded.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_GRAM)))).filter("size <= length(word)")
              .select("lang", "n", F.explode(F.expr("transform(sequence(1, length(word) - size + 1), i -> substring(word, i, size))")).alias("gram"))
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
