@@ -12,7 +12,7 @@ Everything is DataFrame expressions; no step gathers a source in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import read_table, word_count
@@ -57,24 +57,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
             .select("source_no", "source", "source_size", "target"))
 
 
-def permuted(df: DataFrame, index: str, size: str, *keys: str, seed: int = 0) -> DataFrame:
-    """Replace ``index`` (0 to ``size`` - 1) by its place in a pseudorandom permutation, one for each value of ``keys``.
+def permuted(index: Column, size: Column, *keys: Column, seed: int = 0) -> Column:
+    """Place of ``index`` (0 to ``size`` - 1) in a pseudorandom permutation, one for each value of ``keys``.
 
-    Each round sends the numbers below the largest power of two through a Feistel network, which maps them one to one,
-    and turns all numbers so that the rest takes part in the next round.
+    Each round sends the numbers below the largest power of two through two steps of a Feistel network, which map them
+    one to one, and turns all numbers so that the rest takes part in the next round.
     """
-    low, high = F.col("__low"), F.col("__high")
-    bits = F.floor(F.log2(F.col(size).cast("double") + 0.5)).cast("int")
-    df = (df.withColumn("__low_size", F.pow(F.lit(2.0), F.floor(bits / 2)).cast("long"))
-          .withColumn("__high_size", F.pow(F.lit(2.0), F.ceil(bits / 2)).cast("long")))
-    block = F.col("__low_size") * F.col("__high_size")
-    for n in range(ROUNDS):
-        df = (df.withColumn("__low", F.col(index) % F.col("__low_size")).withColumn("__high", F.expr(f"{index} div __low_size"))
-              .withColumn("__high", high.bitwiseXOR(F.pmod(F.xxhash64("__low", *keys, F.lit(seed + 2 * n)), F.col("__high_size"))))
-              .withColumn("__low", low.bitwiseXOR(F.pmod(F.xxhash64("__high", *keys, F.lit(seed + 2 * n + 1)), F.col("__low_size"))))
-              .withColumn(index, (F.when(F.col(index) < block, high * F.col("__low_size") + low).otherwise(F.col(index))
-                                  + F.col(size) - block) % F.col(size)))
-    return df.drop("__low", "__high", "__low_size", "__high_size")
+    bits = F.floor(F.log2(size.cast("double") + 0.5))
+    low_size, high_size = (F.pow(F.lit(2.0), half(bits / 2)).cast("long") for half in (F.floor, F.ceil))
+    block = low_size * high_size
+
+    def one_round(x: Column, number: Column) -> Column:
+        high_mixed = x.bitwiseXOR(F.pmod(F.xxhash64(x % low_size, number, *keys, F.lit(seed)), high_size) * low_size)
+        both_mixed = high_mixed.bitwiseXOR(F.pmod(F.xxhash64(F.floor(high_mixed / low_size), number, *keys, F.lit(seed + 1)), low_size))
+        return (F.when(x < block, both_mixed).otherwise(x) + size - block) % size
+
+    # a fold keeps the expression as small as one round
+    return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), index, one_round)
 
 
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS,
@@ -86,12 +85,12 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
              .withColumn("n_draws", F.least(F.round(F.col("target") / F.col("source_size") * n).cast("long"), n * max_repeats))
              .filter("n_draws > 0")
              .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_draws") - 1, F.lit(DRAW_CHUNK).cast("long"))))
-             # there are few sources but many draws, which every task now makes for some chunks
-             .repartition("first", "source_no")
-             .withColumn("draw", F.explode(F.sequence(F.col("first"), F.least(F.col("first") + DRAW_CHUNK, F.col("n_draws")) - 1)))
-             .withColumn("pass_no", F.expr("draw div n_blocks")).withColumn("block", F.col("draw") % n))
-    return (permuted(draws, "block", "n_blocks", "source_no", "pass_no", seed=seed)
-            .select(F.pmod(F.xxhash64("source_no", "draw", F.lit(seed - 1)), F.lit(shards)).cast("int").alias("shard"), "source_no", "draw", "block"))
+             # there are few sources but many draws; the given number keeps the short list of chunks spread over the tasks
+             .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "first", "source_no")
+             .withColumn("draw", F.explode(F.sequence(F.col("first"), F.least(F.col("first") + DRAW_CHUNK, F.col("n_draws")) - 1))))
+    block = permuted(F.col("draw") % n, n, F.col("source_no"), F.expr("draw div n_blocks"), seed=seed)
+    return draws.select(F.pmod(F.xxhash64("source_no", "draw", F.lit(seed - 1)), F.lit(shards)).cast("int").alias("shard"), "source_no", "draw",
+                        block.alias("block"))
 
 
 def mix_sources(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

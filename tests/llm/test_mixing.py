@@ -49,8 +49,8 @@ def test_empty_table(spark, docs_of):
 
 def test_blocks_are_permuted_and_shards_drawn(spark):
     for size in (1, 2, 3, 7, 64, 1000, 1025):
-        numbers = spark.range(size).withColumn("n", F.lit(size).cast("long")).withColumn("k", F.lit(1)).withColumn("place", F.col("id"))
-        places = [r["place"] for r in mixing.permuted(numbers, "place", "n", "k").orderBy("id").collect()]
+        place = mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(1))
+        places = [r["place"] for r in spark.range(size).select("id", place.alias("place")).orderBy("id").collect()]
         assert sorted(places) == list(range(size))
     steps = Counter((b - a) % size for a, b in zip(places, places[1:]))
     assert max(steps.values()) < 10 and sum(a == b for a, b in enumerate(places)) < 10
