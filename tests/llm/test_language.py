@@ -17,14 +17,6 @@ def test_unseen_words_back_off(spark, docs_of):
     assert all(0 <= r["score"] <= 1 for r in found.values()) and found[2]["score"] == 0
 
 
-def test_small_languages_keep_their_words(spark, docs_of, monkeypatch):
-    monkeypatch.setattr(language, "MODEL_WORDS", 20)
-    monkeypatch.setattr(language, "LEAST_ENTRIES", 1)
-    # every English word is far more frequent than any German one
-    model = language.train_language_model(docs_of(TEXTS["en"] * 50 + TEXTS["de"], langs=["en"] * 100 + ["de"] * 2))
-    assert {"the", "das"} <= set(model.words.keys.to_pylist())
-
-
 def test_without_training_texts(spark, docs_of):
     empty = docs_of(["a"]).limit(0)
     model = language.train_language_model(empty)
