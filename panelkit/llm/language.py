@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.text import read_table
+from panelkit.llm.text import read_table, small_batches
 
 # Bounds of the model: texts it is counted on per language, and entries it keeps (the most frequent).
 TRAINING_TEXTS = 4000
@@ -25,7 +25,7 @@ MODEL_GRAMS = 100_000
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
 # Unseen words that a task remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -37,8 +37,9 @@ class FrequencyTable:
     keys: pa.StringArray
     logs: np.ndarray
 
-    def as_dict(self) -> dict[str, np.ndarray]:
-        return dict(zip(self.keys.to_pylist(), self.logs))
+    def places(self) -> dict[str, int]:
+        """The row of each key; an array object per key would take several times the memory."""
+        return {key.as_py(): i for i, key in enumerate(self.keys)}
 
 
 @dataclass
@@ -52,7 +53,8 @@ class Identifier:
     """A model made ready for look-ups, with the scores of unseen words that it met last."""
 
     def __init__(self, model: LanguageModel):
-        self.languages, self.words, self.grams = model.languages, model.words.as_dict(), model.grams.as_dict()
+        self.languages, self.word_logs, self.gram_logs = model.languages, model.words.logs, model.grams.logs
+        self.words, self.grams = model.words.places(), model.grams.places()
         self.unseen: dict[str, np.ndarray] = {}
 
     def back_off(self, word: str) -> np.ndarray:
@@ -61,7 +63,7 @@ class Identifier:
         for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             found = [g for i in range(len(padded) - n + 1) if (g := grams.get(padded[i : i + n])) is not None]
             if found:
-                return sum(found) / len(found)
+                return self.gram_logs[found].sum(axis=0) / len(found)
         return np.zeros(len(self.languages))
 
     def identify(self, text: str | None) -> tuple[str, float]:
@@ -70,15 +72,19 @@ class Identifier:
         # the pattern also admits number signs such as superscripts
         if not self.languages or not any(map(str.isalpha, words)) and not any(map(str.isalpha, "".join(words))):
             return UNKNOWN, 0.0
-        known, unseen, scores = self.words, self.unseen, []
+        known, unseen, places, scores = self.words, self.unseen, [], []
         for word in words:
-            score = known.get(word)
-            if score is None and (score := unseen.get(word)) is None:
+            if (place := known.get(word)) is not None:
+                places.append(place)
+                continue
+            if (score := unseen.get(word)) is None:
                 if len(unseen) >= CACHED_WORDS:
                     unseen.clear()
                 score = unseen[word] = self.back_off(word)
             scores.append(score)
-        total = np.array(scores).sum(axis=0, dtype=float)
+        total = self.word_logs[np.array(places, np.int64)].sum(axis=0, dtype=float)
+        if scores:
+            total = total + np.array(scores).sum(axis=0, dtype=float)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -131,7 +137,7 @@ def identify_languages(spark: SparkSession, df: DataFrame, model: LanguageModel,
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [identifier.identify(text.as_py()) for text in batch.column(text_col)]
             columns = dict(zip(batch.schema.names, batch.columns))
             yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array([x for x, _ in found], pa.string()),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.hashing import ODD, mixed, powers_for
-from panelkit.llm.text import read_table
+from panelkit.llm.text import read_table, small_batches
 from panelkit.session import checkpoint_table
 
 # Sets of at least this size are filtered on a share of their shingles, those with the smallest hashes. The share is
@@ -152,7 +152,7 @@ def _shared_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
-        for batch in batches:
+        for batch in small_batches(batches):
             found, codes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in batch.column("text").cast(pa.binary()):
                 shingles = shingle_set(text.as_py() or b"", words)

@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from panelkit.llm import similarity
 from panelkit.llm.components import connected_components
+from panelkit.llm.text import small_batches
 
 
 def shingles(text, words):
@@ -51,3 +53,10 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 70), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(spark, links).collect()}
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50, 70: 50}
+
+
+def test_small_batches_keep_all_rows():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(start, start + size))}) for start, size in ((0, 2500), (2500, 0), (2500, 10))]
+    found = list(small_batches(batches, rows=1000))
+    assert [b.num_rows for b in found] == [1000, 1000, 500, 10]
+    assert [n for b in found for n in b.column("n").to_pylist()] == list(range(2510))
