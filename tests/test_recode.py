@@ -172,6 +172,27 @@ def test_knn_impute_matches_brute_force(spark):
                 assert math.isclose(r.value, want[i, v], abs_tol=1e-9)
 
 
+def test_wide_rows_are_imputed_in_several_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(f"Q{i:02d}", 2020, [None if rng.random() < 0.2 else float(rng.integers(0, 5)) for _ in range(12)]) for i in range(40)]
+    frame = spark.createDataFrame(rows, "org string, year int, x array<double>")
+    donors, sizes = frame.filter("org < 'Q30'").withColumn("fit", F.lit(0)), spark.sparkContext.accumulator(0)
+    found, nearest = [], knn._nearest_donors
+
+    def counted(*args):
+        sizes.add(1)
+        return nearest(*args)
+
+    monkeypatch.setattr(knn, "_nearest_donors", counted)
+    for cells in (10_000, 100):
+        monkeypatch.setattr(knn, "SPREAD_CELLS", cells, raising=False)
+        before = sizes.value
+        filled = {r["org"]: r["x"] for r in knn.impute_vectors(frame, donors, [0], 12).collect()}
+        found.append((filled, sizes.value - before))
+    assert found[0][0] == found[1][0] and all(v is not None for x in found[0][0].values() for v in x)
+    assert found[0][1] == 1 and found[1][1] > 1
+
+
 def test_knn_impute_job_fills_from_training_rows(spark, data_root):
     out = modelling.knn_impute(spark, f"{data_root}/sf0.1")
     assert out.filter(F.col("imputed") & F.col("value").isNull()).count() == 0
