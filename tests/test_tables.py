@@ -1,3 +1,4 @@
+from panelkit.plans import periods
 from panelkit.sources import tables
 
 
@@ -12,3 +13,10 @@ def test_repeats_are_compared_in_parts_of_bounded_size(spark, tmp_path, monkeypa
     monkeypatch.setattr(tables, "TASK_ROWS", 10)
     found = tables.metric_values(spark, write_metrics(spark, tmp_path))
     assert found.count() == 120 and found.rdd.getNumPartitions() == 24
+
+
+def test_quarters_shuffle_the_raw_rows_once(spark, tmp_path):
+    out = periods.monthly_to_quarterly_mean(spark, write_metrics(spark, tmp_path))
+    # the second shuffle is that of the finished quarters
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 2
+    assert out.count() == 5 * 8
