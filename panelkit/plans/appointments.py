@@ -36,8 +36,10 @@ def appointment_extract_from_archives(spark: SparkSession, folder: str) -> DataF
 
     Members are named like the extract's source files. A column that no layout has stops the run.
     """
-    raw = read_members(list_members(spark, folder), appt.EXTRACT_COLUMNS)
-    return appt.canonical_extract(raw.withColumnRenamed("member", "source_file"))
+    members = list_members(spark, folder)
+    raw = read_members(members, appt.EXTRACT_COLUMNS).withColumnRenamed("member", "source_file")
+    # names come from the archives' directories, so that the rows are read once
+    return appt.canonical_extract(raw, members.select(F.col("member").alias("source_file")))
 
 
 def mapped_sub_areas(orgs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -71,13 +71,14 @@ def _canonical_columns(rows: DataFrame) -> DataFrame:
         F.col("count_of_appointments").cast("long").alias("count"))
 
 
-def canonical_extract(raw: DataFrame) -> DataFrame:
+def canonical_extract(raw: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """One typed row per extract row of the monthly (non-daily) files.
 
     Columns: source_file, year, month, revised, practice_code, sub_area,
-    icb_code, status, hcp_type, appt_mode, wait_band, count.
+    icb_code, status, hcp_type, appt_mode, wait_band, count.  ``names`` lists
+    the ``source_file`` of every file, where that is known without its rows.
     """
-    files = extract_files(raw).drop("preferred")
+    files = extract_files(raw if names is None else names).drop("preferred")
     return _canonical_columns(_with_files(raw, files))
 
 

@@ -10,17 +10,20 @@ import csv
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow import csv as pacsv
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.sources.files import clean_header
 
 BATCH_ROWS = 10_000
+# Text that is parsed at once.
+BLOCK_BYTES = 2**20
 # The largest field that is still taken for data rather than for a missing quote.
 MAX_FIELD = 2**31 - 1
 
@@ -60,17 +63,38 @@ def read_members(members: DataFrame, columns: list[str], encoding: str = "utf-8"
     schema = pa.schema([(name, pa.string()) for name in ["archive", "member", *columns]])
 
     def rows_of(path: str, member: str) -> Iterator[pa.RecordBatch]:
-        with open_archive(path) as archive, archive.open(member) as raw:
-            rows = csv.reader(io.TextIOWrapper(raw, encoding, newline=""), quoting=csv.QUOTE_NOTNULL)
-            header = [clean_header(name or "") for name in next(rows, [])]
+        with open_archive(path) as archive:
+            with archive.open(member) as raw:
+                given = next(csv.reader(io.TextIOWrapper(raw, encoding, newline="")), [])
+            header = [clean_header(name) for name in given]
             if unknown := [name for name in header if name not in columns]:
                 raise UnknownColumnError(f"{member} in {path} has unknown columns: {unknown}")
-            # a line without any field is no row
-            filled = (row for row in rows if row)
-            while batch := list(islice(filled, BATCH_ROWS)):
-                found = dict(zip(header, zip(*batch, strict=True)))
-                yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()) for values in (
-                    [path] * len(batch), [member] * len(batch), *(found.get(name, [None] * len(batch)) for name in columns))], schema=schema)
+
+            def batch_of(values: Iterable[pa.Array], size: int) -> pa.RecordBatch:
+                found = dict(zip(header, values, strict=True))
+                return pa.RecordBatch.from_arrays([pa.array([path] * size), pa.array([member] * size), *(found.get(name, pa.nulls(size, pa.string())) for name in columns)],
+                                                  schema=schema)
+
+            # columns go by their place, so that a header may hold any names
+            places = [str(i) for i in range(len(given))]
+            reading = pacsv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, encoding=encoding, column_names=places, skip_rows_after_names=1)
+            values = pacsv.ConvertOptions(column_types=dict.fromkeys(places, pa.string()), null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False)
+            done = 0
+            try:
+                with archive.open(member) as raw:
+                    for batch in pacsv.open_csv(raw, reading, pacsv.ParseOptions(newlines_in_values=True), values):
+                        yield batch_of(batch.columns, batch.num_rows)
+                        done += batch.num_rows
+                return
+            except pa.ArrowInvalid:
+                # a row longer than a block, or quotes that need a more lenient reader: the rest is read row by row
+                pass
+            with archive.open(member) as raw:
+                # a line without any field is no row
+                filled = (row for row in csv.reader(io.TextIOWrapper(raw, encoding, newline=""), quoting=csv.QUOTE_NOTNULL) if row)
+                rows = islice(filled, done + 1, None)
+                while batch := list(islice(rows, BATCH_ROWS)):
+                    yield batch_of([pa.array(values, pa.string()) for values in zip(*batch, strict=True)], len(batch))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(MAX_FIELD)

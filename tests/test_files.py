@@ -65,6 +65,15 @@ def test_zip_members_keep_every_value(spark, zips):
     assert rows.filter("member like '%Mar%'").count() == 25_000
 
 
+def test_rows_longer_than_a_block_are_read(spark, tmp_path):
+    # made-up rows, one of them longer than the text that is parsed at once
+    rows = [(f"P{i}", None if i % 3 else "") for i in range(60_000)] + [("long", "x\n" * archives.BLOCK_BYTES), ("last", "é")]
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.csv", "practice,mode\n" + "".join(f'{p},' + ("" if m is None else f'"{m}"') + "\n" for p, m in rows))
+    found = archives.read_members(archives.list_members(spark, str(tmp_path)), ["practice", "mode"]).collect()
+    assert [(r["practice"], r["mode"]) for r in found] == rows
+
+
 def test_an_unknown_column_stops_the_run(spark, zips):
     with pytest.raises(Exception, match="APPT_Feb_21.csv in .*b.zip has unknown columns: .'mode'"):
         archives.read_members(archives.list_members(spark, zips), ["practice", "count"]).count()
