Parse file months once per file in appointment_refresh_incremental

Symptom: appointment_refresh_incremental used 1315 CPU seconds per GB over 7.5 million appointment rows.
Evidence: two stages that only list the published files took 43 of the run's task seconds, against 7 for the counts. The conditions on year and month were pushed into the scan, so every row's file name was parsed, and this was done twice.
Fix: the list of files, one row each, is kept for the run. The missing months come from it, and it picks their rows, so that the table is read once for names and once for counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 292 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5326 -> 814 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.46 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 948 -> 320 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -165,8 +165,9 @@ def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> D
                 if mdir.startswith("month="):
                     written.add((int(ydir[5:]), int(mdir[6:])))
     raw = read_table(spark, tables_dir, "appointment_counts")
-    extract = appt.preferred_extract(raw)
-    months = (appt.extract_files(raw).filter(F.col("preferred")).select("year", "month").distinct())
+    # one row per published file, kept so that the rows are searched for file names once and months are parsed per file
+    files = appt.extract_files(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    months = files.filter(F.col("preferred")).select("year", "month").distinct()
     if written:
         done = spark.createDataFrame(sorted(written), "year int, month int")
         months = months.join(F.broadcast(done), ["year", "month"], "left_anti")
@@ -174,8 +175,8 @@ def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     missing = [(r.year, r.month) for r in months.collect()]
     if missing:
         todo = spark.createDataFrame(missing, "year int, month int")
-        shares, _ = wait_shares_from_extract(extract.join(F.broadcast(todo), ["year", "month"], "left_semi"),
-                                             read_table(spark, tables_dir, "org_records"))
+        extract = appt.preferred_extract(raw, files.join(F.broadcast(todo), ["year", "month"], "left_semi"))
+        shares, _ = wait_shares_from_extract(extract, read_table(spark, tables_dir, "org_records"))
         staging = f"{out_dir}/staging/{uuid.uuid4().hex}"
         # one writer per month, so each committed month folder holds one file
         shares.repartition("year", "month").write.partitionBy("year", "month").parquet(staging)
@@ -187,6 +188,7 @@ def refresh_wait_shares(spark: SparkSession, tables_dir: str, out_dir: str) -> D
             else:
                 # a month whose rows are all filtered out still counts as written
                 fsys.mkdirs(spark, f"{data_dir}/year={year}/month={month}")
+    files.unpersist()
     if not fsys.exists(spark, data_dir):
         return spark.createDataFrame([], WAIT_SHARE_SCHEMA)
     # the schema is given: months without an attended appointment are folders without files

@@ -82,9 +82,12 @@ def canonical_extract(raw: DataFrame, names: DataFrame | None = None) -> DataFra
     return _canonical_columns(_with_files(raw, files))
 
 
-def preferred_extract(raw: DataFrame) -> DataFrame:
-    """Canonical rows of the files to use per month: the revised file when a month has one."""
-    files = extract_files(raw).filter(F.col("preferred")).drop("preferred")
+def preferred_extract(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Canonical rows of the files to use per month: the revised file when a month has one.
+
+    ``files`` holds rows of ``extract_files``, where these are known already or only some months are wanted.
+    """
+    files = (extract_files(raw) if files is None else files).filter(F.col("preferred")).drop("preferred")
     return _canonical_columns(_with_files(raw, files))
 
 

@@ -87,3 +87,35 @@ def test_incremental_refresh_resumes_without_duplicates(spark, data_root):
     assert_same_rows(full, expected.toPandas())
     n = full.count()
     assert appointments.refresh_wait_shares(spark, tables, out).count() == n
+
+
+def test_refresh_searches_the_extract_for_file_names_once(spark, tmp_path, monkeypatch):
+    # made-up extract: a revised month with a repeated row, months without attended or counted rows, and files that take no part
+    rows = [("p/Jan_21.csv", "Attended", 1), ("p/revised/Jan_21.csv", " attended", 2), ("p/revised/Jan_21.csv", " attended", 2), ("p/Feb_21.csv", "DNA", 4),
+            ("p/Mar_21.csv", "Attended", None), ("p/Daily_Jan_21.csv", "Attended", 8), ("p/notes.csv", "Attended", 16), (None, "Attended", 32)]
+    orgs = spark.createDataFrame([("A1", [("Active", "IS PART OF", "Q1")], [])], "org_code string, rels array<struct<status string, rel_type string, target string>>, "
+                                 "succs array<struct<type string, target string>>")
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def table(_spark, _tables_dir, name):
+        if name == "org_records":
+            return orgs
+        extract = spark.createDataFrame(rows, "source_file string, appt_status string, count_of_appointments long")
+        extract = extract.selectExpr("*", "'A1' as ccg_code", "'Same Day' as time_between_book_and_appt", *[
+            f"cast(null as string) as {c}" for c in ("practice_code", "sub_icb_location_code", "icb_code", "appointment_status", "hcp_type", "appt_mode")])
+        return extract.mapInArrow(count, extract.schema)
+
+    monkeypatch.setattr(appointments, "read_table", table)
+    months = [(2021, 1, "Q1", "0 to 1 weeks", 4, 4, 100.0), (2021, 3, "Q1", "0 to 1 weeks", None, None, None)]
+    assert sorted(map(tuple, appointments.refresh_wait_shares(spark, "", str(tmp_path)).collect())) == months
+    # once for the names and once for the counts
+    assert reads.value == 2 * len(rows)
+    # a written month stays as it is; a new one is added
+    rows += [("p/revised/Jan_21.csv", "Attended", 64), ("p/Apr_21.csv", "Attended", 5)]
+    again = appointments.refresh_wait_shares(spark, "", str(tmp_path)).collect()
+    assert sorted(map(tuple, again)) == [*months, (2021, 4, "Q1", "0 to 1 weeks", 5, 5, 100.0)]
