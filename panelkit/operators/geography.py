Search for the nearest providers once in regional_metric_table

Symptom: regional_metric_table was stopped over 0.01 GB of tables, as its plans took over 1500 MB of the driver's memory.
Evidence: the plans up to there held 578 aggregations, 350 exchanges and 21 Python steps. Returns, beds and staff each searched for the nearest known providers, and each search ran twice: to count the catchment proportions and to join them.
Fix: the nearest providers are found and written once, and so are the catchment proportions of each series. bed_occupancy_regional and workforce_per_capita write their proportions in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 948 s, shuffle 0.97 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 5342 -> 2765 s, shuffle 6.57 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.45 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1420 -> 995 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -76,15 +76,17 @@ def nearest_known_providers(points: DataFrame, shares: DataFrame, n: int = 2) ->
 
 
 def provider_proportions(shares: DataFrame, lookup: DataFrame, points: DataFrame, end_year: int,
-                         n: int = 2) -> DataFrame:
+                         n: int = 2, partners: DataFrame | None = None) -> DataFrame:
     """Catchment proportions of known providers plus imputed ones for unknown providers.
 
     An unknown provider takes, for each year, the weighted sum of its nearest
-    known providers' proportions.  Columns: year, provider_code, icb_code, proportion.
+    known providers' proportions.  ``partners`` is the result of ``nearest_known_providers``, where
+    that is known already.  Columns: year, provider_code, icb_code, proportion.
     """
     props = catchment_proportions(shares, lookup, end_year).select("year", "provider_code", "icb_code",
                                                                    "proportion")
-    partners = nearest_known_providers(points, shares, n).select("org_code", "known_code", "weight")
+    partners = nearest_known_providers(points, shares, n) if partners is None else partners
+    partners = partners.select("org_code", "known_code", "weight")
     imputed = (partners.join(props.withColumnRenamed("provider_code", "known_code"), "known_code")
                .groupBy("year", F.col("org_code").alias("provider_code"), "icb_code")
                .agg(F.sum(F.col("weight") * F.col("proportion")).alias("proportion")))

@@ -64,16 +64,18 @@ def july_staff(staff: DataFrame) -> DataFrame:
     return rows.groupBy("org", "metric", "year").agg(nearest["total"].alias("numerator"))
 
 
-def workforce_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workforce_per_capita(spark: SparkSession, tables_dir: str, partners: DataFrame | None = None) -> DataFrame:
     """Staff (full-time equivalents) per 100,000 people by staff group, regional body and year.
 
     Provider staff move to regional bodies by catchment; staff of the bodies themselves are added. Every body and staff
-    group has a row for each year of the series, with nulls where no snapshot exists.
+    group has a row for each year of the series, with nulls where no snapshot exists. ``partners`` holds the nearest known
+    providers, where these are known already.
     """
     staff = checkpoint_table(july_staff(read_table(spark, tables_dir, "staff_counts")), spark, "staff")
     end_year = staff.agg(F.max("year")).first()[0] or 0
     proportions = geo.provider_proportions(read_table(spark, tables_dir, "catchment_shares"), read_table(spark, tables_dir, "area_lookup"),
-                                           read_table(spark, tables_dir, "org_points"), end_year)
+                                           read_table(spark, tables_dir, "org_points"), end_year, partners=partners)
+    proportions = checkpoint_table(proportions, spark, "catchment-proportions")
     none = lambda kind: F.lit(None).cast(kind)
     rows = staff.select("metric", "year", none("int").alias("quarter"), none("int").alias("month"), F.lit("annual").alias("frequency"), "org",
                         "numerator", none("double").alias("denominator"))
@@ -104,12 +106,16 @@ def regional_beds(quarterly: DataFrame) -> DataFrame:
     return rows.unionByName(total.select(*columns)).withColumn("value", ratio("numerator", "denominator", 100.0))
 
 
-def bed_occupancy_regional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overnight, day and total bed occupancy per regional body, quarterly and annual."""
+def bed_occupancy_regional(spark: SparkSession, tables_dir: str, partners: DataFrame | None = None) -> DataFrame:
+    """Overnight, day and total bed occupancy per regional body, quarterly and annual.
+
+    ``partners`` holds the nearest known providers, where these are known already.
+    """
     beds = bed_occupancy_quarterly(spark, tables_dir).select("metric", "year", "quarter", F.lit(None).cast("int").alias("month"),
                                                              F.lit("quarterly").alias("frequency"), "org", "numerator", "denominator")
     beds = checkpoint_table(beds, spark, "beds")
     end_year = beds.agg(F.max("year")).first()[0] or 0
     proportions = geo.provider_proportions(read_table(spark, tables_dir, "catchment_shares"), read_table(spark, tables_dir, "area_lookup"),
-                                           read_table(spark, tables_dir, "org_points"), end_year)
+                                           read_table(spark, tables_dir, "org_points"), end_year, partners=partners)
+    proportions = checkpoint_table(proportions, spark, "catchment-proportions")
     return regional_beds(checkpoint_table(geo.apply_catchment(beds, proportions).filter("org is not null"), spark, "regional-beds"))

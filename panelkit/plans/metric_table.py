@@ -26,12 +26,13 @@ def provider_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return waits.select(COUNTS).unionByName(delays.select(COUNTS))
 
 
-def regional_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regional_months(spark: SparkSession, tables_dir: str, partners: DataFrame) -> DataFrame:
     """Monthly metrics of regional bodies: the provider metrics by catchment, and appointment waits."""
     rows = checkpoint_table(provider_months(spark, tables_dir), spark, "provider-months")
     end_year = rows.agg(F.max("year")).first()[0] or 0
     proportions = geo.provider_proportions(read_table(spark, tables_dir, "catchment_shares"), read_table(spark, tables_dir, "area_lookup"),
-                                           read_table(spark, tables_dir, "org_points"), end_year)
+                                           read_table(spark, tables_dir, "org_points"), end_year, partners=partners)
+    proportions = checkpoint_table(proportions, spark, "catchment-proportions")
     moved = geo.apply_catchment(rows.withColumn("quarter", F.lit(None).cast("int")).withColumn("frequency", F.lit("monthly")), proportions)
     extract = appt.preferred_extract(read_table(spark, tables_dir, "appointment_counts"))
     shares, _ = wait_shares_from_extract(extract, read_table(spark, tables_dir, "org_records"))
@@ -55,11 +56,14 @@ def regional_metric_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     annual = F.lit("annual").alias("frequency")
     counts = ["year", "org", "numerator", "denominator"]
     staff = F.lit(100_000.0)
+    # returns, beds and staff all borrow the catchments of the same neighbours, which are searched for once
+    partners = geo.nearest_known_providers(read_table(spark, tables_dir, "org_points"), read_table(spark, tables_dir, "catchment_shares"))
+    partners = checkpoint_table(partners, spark, "nearest-providers")
     parts = [
-        timeframe.all_periods(checkpoint_table(regional_months(spark, tables_dir), spark, "regional-months")).drop("value"),
-        bed_occupancy_regional(spark, tables_dir).drop("value"),
+        timeframe.all_periods(checkpoint_table(regional_months(spark, tables_dir, partners), spark, "regional-months")).drop("value"),
+        bed_occupancy_regional(spark, tables_dir, partners).drop("value"),
         disease_register_prevalence(spark, tables_dir).select(F.concat(F.lit("Disease prevalence ("), "disease_code", F.lit(")")).alias("metric"), annual, *counts),
-        workforce_per_capita(spark, tables_dir).select(F.col("staff_group").alias("metric"), annual, *counts, staff.alias("k")),
+        workforce_per_capita(spark, tables_dir, partners).select(F.col("staff_group").alias("metric"), annual, *counts, staff.alias("k")),
         population_parts(band_population_shares(spark, tables_dir), F.concat(F.lit("Proportion of population in age band ("), "band", F.lit(")"))),
         population_parts(deprivation_quintile_shares(spark, tables_dir), F.concat(F.lit("Population in deprivation quintile ("), "quintile", F.lit(")"))),
     ]

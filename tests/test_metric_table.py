@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from panelkit.operators import geography
 from panelkit.plans import metric_table, provider_returns
 from panelkit.plans.provider_returns import AMBULANCE_RESPONSE_ALL_PERIODS_SQL
 from tests.helpers import check_against_sql
@@ -14,7 +15,9 @@ def test_ambulance_response_matches_sql(spark, data_root, which):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_metric_table_keys_and_values(spark, data_root, which):
+def test_metric_table_keys_and_values(spark, data_root, which, monkeypatch):
+    search, searches = geography.nearest_known_providers, []
+    monkeypatch.setattr(geography, "nearest_known_providers", lambda *given: searches.append(given) or search(*given))
     out = metric_table.regional_metric_table(spark, f"{data_root}/{which}").toPandas()
     assert not out.duplicated(["metric", "year", "quarter", "month", "frequency", "org"]).any()
     assert out["org"].str.startswith("Q").all()
@@ -24,3 +27,5 @@ def test_metric_table_keys_and_values(spark, data_root, which):
         assert out["metric"].str.startswith(start).any(), start
     share = out[out["metric"].str.startswith("Proportion of population in age band")]
     assert all(math.isclose(v, 100) for v in share.groupby(["year", "org"])["value"].sum())
+    # returns, beds and staff use the same neighbours
+    assert len(searches) == 1
