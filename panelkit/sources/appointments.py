Keep the parsing of file months out of the scan in regional_metric_table

Symptom: regional_metric_table used 2433 task seconds per GB over 0.01 GB of tables.
Evidence: the stage that lists the appointment files was among its slowest, although it only finds distinct names. The condition that a file has a year and a month was moved down to the rows, so every row's file name was parsed.
Fix: the files to use are chosen by comparing each with the best one of its month, a condition that stays with the list of files. The other queries that choose files in this way gain too; they were not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 948 s, shuffle 0.97 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 5342 -> 2765 s, shuffle 6.57 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.45 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1420 -> 995 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -46,9 +46,9 @@ def extract_files(raw: DataFrame) -> DataFrame:
         (F.lit(2000) + F.regexp_extract("source_file", _MONTH_IN_NAME, 2).try_cast("int")).alias("year"),
         month_from_abbrev(F.regexp_extract("source_file", _MONTH_IN_NAME, 1)).cast("int").alias("month"),
         F.col("source_file").contains("/revised/").alias("revised"))
-    has_revised = F.max(F.col("revised").cast("int")).over(Window.partitionBy("year", "month"))
-    dated = F.col("year").isNotNull() & F.col("month").isNotNull()
-    return parsed.withColumn("preferred", dated & (F.col("revised") | (has_revised == 0)))
+    revised = F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), F.col("revised").cast("int"))
+    # a condition on the month alone would be moved to the rows and parse the file name of each; this one stays with the files
+    return parsed.withColumn("preferred", F.coalesce(revised == F.max(revised).over(Window.partitionBy("year", "month")), F.lit(False)))
 
 
 def _with_files(raw: DataFrame, files: DataFrame) -> DataFrame:

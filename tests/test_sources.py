@@ -119,3 +119,16 @@ def test_refresh_searches_the_extract_for_file_names_once(spark, tmp_path, monke
     rows += [("p/revised/Jan_21.csv", "Attended", 64), ("p/Apr_21.csv", "Attended", 5)]
     again = appointments.refresh_wait_shares(spark, "", str(tmp_path)).collect()
     assert sorted(map(tuple, again)) == [*months, (2021, 4, "Q1", "0 to 1 weeks", 5, 5, 100.0)]
+
+
+def test_months_are_parsed_per_file(spark):
+    # made-up names: an original with its revision, a month without one, and files that take no part
+    names = ["p/Jan_21.csv", "p/revised/Jan_21.csv", "p/Feb_21.csv", "p/notes.csv", "p/revised/notes.csv", "p/Daily_Feb_21.csv", None]
+    raw = spark.createDataFrame([(n, 1) for n in names * 2], "source_file string, count_of_appointments long")
+    raw = raw.selectExpr("*", *[f"cast(null as string) as {c}" for c in appointments.appt.EXTRACT_COLUMNS if c != "count_of_appointments"])
+    files = {r["source_file"]: r["preferred"] for r in appointments.appt.extract_files(raw).collect()}
+    assert files == {"p/Jan_21.csv": False, "p/revised/Jan_21.csv": True, "p/Feb_21.csv": True, "p/notes.csv": False, "p/revised/notes.csv": False}
+    extract = appointments.appt.preferred_extract(raw)
+    assert sorted(r["source_file"] for r in extract.collect()) == ["p/Feb_21.csv"] * 2 + ["p/revised/Jan_21.csv"] * 2
+    plan = extract._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp" in line]
